@@ -51,3 +51,9 @@ def test_friend_sets_and_quarantine(spark, scale):
 def test_latest_profiles(spark, scale):
     name, con = scale
     assert_same_rows(latest_profiles(read_profiles(spark, sf_dir(name))), con, INGEST_PROFILES_SQL)
+
+
+def test_hourly_counts_batch_form(spark, scale):
+    from friendgraph.streaming.hourly import FRIEND_LINES_PER_HOUR_SQL, hourly_line_counts
+    name, con = scale
+    assert_same_rows(hourly_line_counts(read_friend_lists(spark, sf_dir(name))), con, FRIEND_LINES_PER_HOUR_SQL)
