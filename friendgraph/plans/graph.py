@@ -15,6 +15,7 @@ from friendgraph.operators.graph import (friend_pairs, in_degrees, listed_by as
                                          node_ids, one_way_edges, out_degrees, symmetric_neighbours)
 from friendgraph.operators.intersect import common_counts
 from friendgraph.operators.topk import top_k
+from friendgraph.operators.two_hop import HubSplit, default_threshold, recommendations, two_step_reach
 from friendgraph.operators.triangles import list_triangles, pair_degrees, triangles_per_node
 from friendgraph.plans.mutual import mutual_member_rows, pairs_with_degrees
 from friendgraph.sources.friend_lists import FRIEND_EDGES_SQL, FriendGraph
@@ -213,6 +214,32 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.agg(*[F.max(F.when(F.col("name") == name, F.col("v"))).alias(name) for name, _ in figures])
 
 
+
+def _pair_graph_edges(graph: FriendGraph) -> DataFrame:
+    pairs = friend_pairs(graph.edges)
+    return (pairs.select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
+            .unionByName(pairs.select(F.col("hi").alias("src"), F.col("lo").alias("dst"))))
+
+
+def friends_of_friends_reach(spark: SparkSession, data_dir: str, hub_degree: int | None = None) -> DataFrame:
+    """Number of distinct users exactly two steps away in G, per user of a friend pair.
+
+    Hubs above `hub_degree` (by default the square root of the edge count)
+    are never expanded into pairs; see `two_hop`.
+    """
+    g = _pair_graph_edges(_graph(spark, data_dir))
+    split = HubSplit(g, hub_degree if hub_degree is not None else default_threshold(g))
+    return two_step_reach(split)
+
+
+def top_recommendations_per_user(spark: SparkSession, data_dir: str, k: int = 5,
+                                 hub_degree: int | None = None) -> DataFrame:
+    """For every user of a friend pair, the k non-listed users sharing the most neighbours in G."""
+    graph = _graph(spark, data_dir)
+    g = _pair_graph_edges(graph)
+    split = HubSplit(g, hub_degree if hub_degree is not None else default_threshold(g))
+    return recommendations(split, graph.edges, k)
+
 # ------------------------------------------------------- reference SQL
 # DuckDB statements of the same results at the default parameters.
 
