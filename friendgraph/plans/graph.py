@@ -389,3 +389,27 @@ SELECT (SELECT count(*) FROM owners) AS n_users,
        (SELECT coalesce(max(coalesce(d.degree, 0)), 0) FROM owners o
           LEFT JOIN outdeg d ON d.user_id = o.user_id) AS max_out_degree
 """
+
+_TWO_STEP_CTES = _GRAPH_CTES + """
+, two AS (SELECT a.u, b.v AS w, count(*) AS n FROM g a JOIN g b ON b.u = a.v WHERE b.v <> a.u GROUP BY a.u, b.v)
+"""
+
+FRIENDS_OF_FRIENDS_REACH_SQL = _TWO_STEP_CTES + """
+SELECT d.user_id, d.degree,
+       count(t.w) FILTER (WHERE NOT EXISTS (SELECT 1 FROM g c WHERE c.u = t.u AND c.v = t.w)) AS reach2
+FROM gdeg d LEFT JOIN two t ON t.u = d.user_id
+GROUP BY d.user_id, d.degree
+"""
+
+TOP_RECOMMENDATIONS_PER_USER_SQL = _TWO_STEP_CTES + """
+, ok AS (
+  SELECT t.u, t.w, t.n FROM two t
+  WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.user_id = t.u AND e.friend_id = t.w)
+    AND NOT EXISTS (SELECT 1 FROM edges e WHERE e.user_id = t.w AND e.friend_id = t.u)
+)
+SELECT user_id, candidate_id, score, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT u AS user_id, w AS candidate_id, n AS score,
+         row_number() OVER (PARTITION BY u ORDER BY n DESC, w) AS rank
+  FROM ok
+) WHERE rank <= 5
+"""

@@ -28,6 +28,8 @@ CASES = [
     (q.degree_distribution, q.DEGREE_DISTRIBUTION_SQL),
     (q.top_listed_users, q.TOP_LISTED_USERS_SQL),
     (q.graph_summary, q.GRAPH_SUMMARY_SQL),
+    (q.friends_of_friends_reach, q.FRIENDS_OF_FRIENDS_REACH_SQL),
+    (q.top_recommendations_per_user, q.TOP_RECOMMENDATIONS_PER_USER_SQL),
 ]
 
 
