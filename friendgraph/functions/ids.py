@@ -10,7 +10,24 @@ TOKEN_TRIM_CHARS = " \t\r"
 
 # A friend id is one to nineteen decimal digits (leading zeros allowed)
 # whose value also fits a signed 64-bit integer.
-ID_TOKEN_PATTERN = r"^[0-9]{1,19}$"
+ID_TOKEN_PATTERN = r"^[0-9]{1,19}\z"
+
+
+# A whole friends text whose every comma-separated token is empty or one to
+# nineteen digits, padded only by spaces, tabs and carriage returns.
+# Possessive quantifiers keep the match linear in the text length.
+VALID_TEXT_PATTERN = r"^[ \t\r]*+(?:[0-9]{1,19}+[ \t\r]*+)?(?:,[ \t\r]*+(?:[0-9]{1,19}+[ \t\r]*+)?)*+\z"
+
+# A nineteen-digit token, the only length that can overflow a 64-bit id.
+LONG_TOKEN_PATTERN = r"(?:^|[^0-9])[0-9]{19}(?![0-9])"
+
+
+def is_valid_friend_text(text: Column) -> Column:
+    """True when every token of a friends text is empty or a valid id; NULL text is valid."""
+    overflows = F.exists(friend_tokens(text), lambda t: t.try_cast("bigint").isNull())
+    return (text.isNull()
+            | (text.rlike(VALID_TEXT_PATTERN)
+               & F.when(text.rlike(LONG_TOKEN_PATTERN), ~overflows).otherwise(F.lit(True))))
 
 
 def friend_tokens(text: Column) -> Column:

@@ -37,7 +37,10 @@ def common_members(pairs: DataFrame, edges: DataFrame, x: str = "lo", y: str = "
     candidates = (oriented.select(x, y, "src", "dst")
                   .join(edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("member")),
                         "src"))
-    other_side = edges.select(F.col("user_id").alias("dst"), F.col("friend_id").alias("member"))
+    # The edge table is keyed by distinct (user, friend) pairs, so a hash table
+    # per partition is bounded and never skewed; hashing spares sorting every
+    # candidate row.
+    other_side = edges.select(F.col("user_id").alias("dst"), F.col("friend_id").alias("member")).hint("shuffle_hash")
     return candidates.join(other_side, ["dst", "member"], "left_semi").select(x, y, "member")
 
 

@@ -18,42 +18,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendgraph.functions.ids import first_bad_token, friend_tokens, token_ids
+from friendgraph.session import fresh_path, spread
+from friendgraph.functions.ids import TOKEN_TRIM_CHARS, first_bad_token, friend_tokens, is_valid_friend_text, token_ids
 
 
 def parse_friend_lines(friend_lists: DataFrame) -> DataFrame:
     """One row per raw line with its tokens checked.
 
-    Columns: user_id, source_file, line_no, friend_ids (array, NULL for an
-    invalid line), bad_token (the leftmost invalid token, NULL when valid).
+    Columns: user_id, source_file, line_no, friends (the raw text), valid,
+    bad_token (the leftmost invalid token, NULL when valid) and friend_ids
+    (the ids as an array, NULL for an invalid line).
+
+    `valid` is one pass of a compiled pattern over the whole text; the
+    token-by-token checks only run for the rare lines that need them (a
+    19-digit token that may overflow, or an invalid line whose bad token is
+    reported), and `edges_from_lines` never builds the id arrays at all.
     """
-    toks = friend_tokens(F.col("friends"))
+    text = F.col("friends")
     return (friend_lists
-            .select("user_id", "source_file", "line_no", toks.alias("tokens"))
-            .select("user_id", "source_file", "line_no",
-                    first_bad_token(F.col("tokens")).alias("bad_token"),
-                    F.col("tokens"))
-            .select("user_id", "source_file", "line_no", "bad_token",
-                    F.when(F.col("bad_token").isNull(), token_ids(F.col("tokens")))
-                    .alias("friend_ids")))
+            .select("user_id", "source_file", "line_no", "friends", is_valid_friend_text(text).alias("valid"))
+            .select("user_id", "source_file", "line_no", "friends", "valid",
+                    F.when(~F.col("valid"), first_bad_token(friend_tokens(text))).alias("bad_token"),
+                    F.when(F.col("valid"), token_ids(friend_tokens(text))).alias("friend_ids")))
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("bad_token").isNull())
+    return parsed.where(F.col("valid"))
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
     """Quarantine: one row per distinct (source_file, line_no) holding a bad token."""
-    return (parsed.where(F.col("bad_token").isNotNull())
+    return (parsed.where(~F.col("valid"))
             .select("source_file", "line_no", "user_id", "bad_token")
             .dropDuplicates(["source_file", "line_no"]))
 
 
+def line_edges(parsed: DataFrame) -> DataFrame:
+    """(user_id, source_file, line_no, friend_id) for every id token of every valid line."""
+    tokens = F.explode(F.split(F.col("friends"), ",")).alias("token")
+    return (valid_lines(parsed).where(F.col("friends").isNotNull())
+            .select("user_id", "source_file", "line_no", tokens)
+            .select("user_id", "source_file", "line_no", F.btrim("token", F.lit(TOKEN_TRIM_CHARS)).alias("token"))
+            .where(F.col("token") != F.lit(""))
+            .select("user_id", "source_file", "line_no", F.col("token").cast("bigint").alias("friend_id")))
+
+
 def edges_from_lines(parsed: DataFrame) -> DataFrame:
     """Distinct directed edges (user_id, friend_id) of all valid lines."""
-    return (valid_lines(parsed)
-            .select("user_id", F.explode("friend_ids").alias("friend_id"))
-            .distinct())
+    return line_edges(parsed).select("user_id", "friend_id").distinct()
 
 
 def set_owners(parsed: DataFrame) -> DataFrame:
@@ -83,13 +95,24 @@ def friend_sets(parsed: DataFrame, edges: DataFrame | None = None) -> DataFrame:
 class FriendGraph:
     """The parsed friend lists with the derived tables most jobs share.
 
-    Attributes are lazy DataFrames; nothing runs until an action.
+    Attributes are lazy DataFrames. With `materialize`, the distinct edge
+    table is computed once and written below the session's checkpoint
+    folder, then read back: jobs that use the edges several times (degrees,
+    pairs, expansion, semi-join) parse and shuffle the raw lines only once,
+    the plan's lineage starts at the written table, and the optimizer sees
+    its real size.
     """
 
-    def __init__(self, friend_lists: DataFrame):
+    def __init__(self, friend_lists: DataFrame, materialize: bool = True):
         self.raw = friend_lists
-        self.lines = parse_friend_lines(friend_lists)
-        self.edges = edges_from_lines(self.lines)
+        self.lines = parse_friend_lines(spread(friend_lists))
+        edges = edges_from_lines(self.lines)
+        if materialize:
+            spark = friend_lists.sparkSession
+            path = fresh_path(spark, "edges")
+            edges.write.parquet(path)
+            edges = spark.read.parquet(path)
+        self.edges = edges
 
     @property
     def owners(self) -> DataFrame:
