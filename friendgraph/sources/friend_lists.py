@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendgraph.session import fresh_path, spread
+from friendgraph.session import fresh_path, has_checkpoint_root, spread
 from friendgraph.functions.ids import TOKEN_TRIM_CHARS, first_bad_token, friend_tokens, is_valid_friend_text, token_ids
 
 
@@ -100,15 +100,15 @@ class FriendGraph:
     folder, then read back: jobs that use the edges several times (degrees,
     pairs, expansion, semi-join) parse and shuffle the raw lines only once,
     the plan's lineage starts at the written table, and the optimizer sees
-    its real size.
+    its real size. Without a checkpoint folder the edges stay a lazy plan.
     """
 
     def __init__(self, friend_lists: DataFrame, materialize: bool = True):
         self.raw = friend_lists
         self.lines = parse_friend_lines(spread(friend_lists))
         edges = edges_from_lines(self.lines)
-        if materialize:
-            spark = friend_lists.sparkSession
+        spark = friend_lists.sparkSession
+        if materialize and has_checkpoint_root(spark):
             path = fresh_path(spark, "edges")
             edges.write.parquet(path)
             edges = spark.read.parquet(path)
