@@ -101,26 +101,43 @@ def normalized_requests(requests: DataFrame) -> DataFrame:
                      F.greatest("user1", "user2").alias("hi"))
 
 
-def requested_friend_pairs(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
-    """The distinct requested (lo, hi) that are friend pairs, with both set sizes."""
-    e = graph.edges
+def requested_edges(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
+    """Edges listed by any user named in `pairs` (lo, hi).
+
+    The requests are the small side of an inner join, so only the edges of
+    requested users flow on; the whole edge table is never shuffled or
+    aggregated to answer a few requests.
+    """
+    ids = (pairs.select(F.col("lo").alias("user_id"))
+           .unionByName(pairs.select(F.col("hi").alias("user_id"))).distinct())
+    return graph.edges.join(ids, "user_id")
+
+
+def requested_friend_pairs(graph: FriendGraph, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct requested (lo, hi) that are friend pairs, with both set sizes, and the edges they need."""
     wanted = pairs.select("lo", "hi").distinct()
+    mine = requested_edges(graph, wanted)
     both = (wanted
-            .join(e.select(F.col("user_id").alias("lo"), F.col("friend_id").alias("hi")),
-                  ["lo", "hi"], "left_semi")
-            .join(e.select(F.col("user_id").alias("hi"), F.col("friend_id").alias("lo")),
-                  ["lo", "hi"], "left_semi"))
-    deg = out_degrees(e)
-    return (both
-            .join(deg.select(F.col("user_id").alias("lo"), F.col("degree").alias("deg_lo")), "lo")
-            .join(deg.select(F.col("user_id").alias("hi"), F.col("degree").alias("deg_hi")), "hi"))
+            .join(mine.select(F.col("user_id").alias("lo"), F.col("friend_id").alias("hi")), ["lo", "hi"])
+            .join(mine.select(F.col("user_id").alias("hi"), F.col("friend_id").alias("lo")), ["lo", "hi"]))
+    deg = out_degrees(mine)
+    sized = (both
+             .join(deg.select(F.col("user_id").alias("lo"), F.col("degree").alias("deg_lo")), "lo")
+             .join(deg.select(F.col("user_id").alias("hi"), F.col("degree").alias("deg_hi")), "hi"))
+    return sized, mine
+
+
+def profiles_of(profiles: DataFrame, members: DataFrame) -> DataFrame:
+    """Profiles of the member ids only (a semi-join the optimizer moves below the profile aggregation)."""
+    return profiles.join(members.select(F.col("member").alias("user_id")).distinct(), "user_id", "left_semi")
 
 
 def pair_details(graph: FriendGraph, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
     """lo, hi, user_a, user_b, details, details_text for the requested pairs that qualify."""
-    members = common_members(requested_friend_pairs(graph, pairs), graph.edges)
-    return detail_lists(members, profiles, ["lo", "hi"]).select("lo", "hi", *_text_keys(),
-                                                                "details", "details_text")
+    sized, mine = requested_friend_pairs(graph, pairs)
+    members = common_members(sized, mine)
+    return detail_lists(members, profiles_of(profiles, members), ["lo", "hi"]).select(
+        "lo", "hi", *_text_keys(), "details", "details_text")
 
 
 def pair_details_for(graph: FriendGraph, profiles: DataFrame, requests: DataFrame) -> DataFrame:
@@ -166,22 +183,34 @@ def pair_mutual_details(spark: SparkSession, data_dir: str, user1: int | None =
     Without ids, the pair asked about is the one ranked first by
     top_mutual_pairs, so the answer is never trivially empty.
     """
-    graph = FriendGraph(read_friend_lists(spark, data_dir))
     profiles = latest_profiles(read_profiles(spark, data_dir))
     if user1 is None and user2 is None:
+        graph = FriendGraph(read_friend_lists(spark, data_dir))
         pair = (top_pairs(mutual_friends_of(graph), 1)
                 .select(F.col("user_a").alias("user1"), F.col("user_b").alias("user2")))
     else:
+        # Only the two users' own lines matter; the id filter reaches the scan.
+        lines = read_friend_lists(spark, data_dir).where(F.col("user_id").isin([user1, user2]))
+        graph = FriendGraph(lines, materialize=False)
         pair = single_pair(spark, user1, user2)
     reqs = normalized_requests(pair)
     return pair_details(graph, profiles, reqs).select("user_a", "user_b", "details", "details_text")
 
 
+def requested_lines(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
+    """The raw friend-list lines of users named in a request; the request ids are the small side."""
+    ids = (requests.select(F.col("user1").alias("user_id"))
+           .unionByName(requests.select(F.col("user2").alias("user_id"))).where(F.col("user_id").isNotNull())
+           .distinct())
+    return read_friend_lists(spark, data_dir).join(ids, "user_id", "left_semi")
+
+
 def pair_details_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair request answered with its mutual friends' names and states."""
-    graph = FriendGraph(read_friend_lists(spark, data_dir))
+    requests = read_pair_requests(spark, data_dir)
+    graph = FriendGraph(requested_lines(spark, data_dir, requests))
     profiles = latest_profiles(read_profiles(spark, data_dir))
-    return pair_details_for(graph, profiles, read_pair_requests(spark, data_dir))
+    return pair_details_for(graph, profiles, requests)
 
 
 def pair_details_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,18 +223,19 @@ def pair_details_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_counts_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: whether the two are a friend pair and how many friends they share."""
-    graph = FriendGraph(read_friend_lists(spark, data_dir))
     requests = read_pair_requests(spark, data_dir)
-    reqs = normalized_requests(requests)
-    e = graph.edges
-    deg = out_degrees(e)
-    wanted = reqs.select("lo", "hi").distinct()
+    graph = FriendGraph(requested_lines(spark, data_dir, requests))
+    wanted = normalized_requests(requests).select("lo", "hi").distinct()
+    mine = requested_edges(graph, wanted)
+    deg = out_degrees(mine)
     sized = (wanted
              .join(deg.select(F.col("user_id").alias("lo"), F.col("degree").alias("deg_lo")), "lo")
              .join(deg.select(F.col("user_id").alias("hi"), F.col("degree").alias("deg_hi")), "hi"))
-    counts = common_counts(sized, e)
-    forward = e.select(F.col("user_id").alias("lo"), F.col("friend_id").alias("hi"), F.lit(True).alias("fwd"))
-    backward = e.select(F.col("user_id").alias("hi"), F.col("friend_id").alias("lo"), F.lit(True).alias("bwd"))
+    counts = common_counts(sized, mine)
+    forward = (wanted.join(mine.select(F.col("user_id").alias("lo"), F.col("friend_id").alias("hi")), ["lo", "hi"])
+               .select("lo", "hi", F.lit(True).alias("fwd")))
+    backward = (wanted.join(mine.select(F.col("user_id").alias("hi"), F.col("friend_id").alias("lo")), ["lo", "hi"])
+                .select("lo", "hi", F.lit(True).alias("bwd")))
     answered = (wanted.join(counts, ["lo", "hi"], "left")
                 .join(forward, ["lo", "hi"], "left")
                 .join(backward, ["lo", "hi"], "left")

@@ -22,7 +22,7 @@ from friendgraph.plans.mutual import DETAIL_TYPE, mutual_member_rows
 from friendgraph.sources.friend_lists import FRIEND_EDGES_SQL, FriendGraph
 from friendgraph.sources.profiles import (EXTRA_FIELDS, LATEST_PROFILES_SQL, TEXT_FIELDS,
                                           invalid_birth_dates as birth_date_quarantine,
-                                          latest_profiles)
+                                          latest_profiles, stored_latest_profiles)
 from friendgraph.sources.tables import read_friend_lists, read_profiles
 
 AsOf = dt.date | str | None
@@ -99,7 +99,7 @@ def states_of(profiles: DataFrame) -> DataFrame:
 
 def _graph_and_profiles(spark: SparkSession, data_dir: str) -> tuple[FriendGraph, DataFrame]:
     return (FriendGraph(read_friend_lists(spark, data_dir)),
-            latest_profiles(read_profiles(spark, data_dir)))
+            stored_latest_profiles(read_profiles(spark, data_dir)))
 
 
 def user_ages(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friendgraph.functions.dates import parse_birth_date
+from friendgraph.session import fresh_path, has_checkpoint_root
 
 TEXT_FIELDS = ["first_name", "last_name", "street", "city", "state"]
 EXTRA_FIELDS = ["extra_6", "extra_7", "extra_8"]
@@ -40,6 +41,22 @@ def latest_profiles(profiles: DataFrame, keep_extras: bool = False) -> DataFrame
                          F.col("birth_date").alias("birth_text"), "updated_at")
 
 
+def stored_latest_profiles(profiles: DataFrame) -> DataFrame:
+    """latest_profiles written once below the checkpoint folder and read back.
+
+    Jobs that look profiles up twice (friends' ages and the user's own
+    address) then aggregate the versions once. Without a checkpoint folder
+    the plan stays lazy.
+    """
+    latest = latest_profiles(profiles)
+    spark = profiles.sparkSession
+    if not has_checkpoint_root(spark):
+        return latest
+    path = fresh_path(spark, "profiles")
+    latest.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def invalid_birth_dates(profiles: DataFrame) -> DataFrame:
     """Quarantine: profile lines whose birth-date text is present but not an M/d/yyyy date."""
     return (profiles
