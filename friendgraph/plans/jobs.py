@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from friendgraph.functions.dates import DEFAULT_AS_OF
 from friendgraph.operators.topk import top_k
-from friendgraph.plans.mutual import (mutual_friends_of, normalized_requests, pair_details, single_pair,
-                                      top_pairs)
+from friendgraph.plans.mutual import (first_ranked_pair, mutual_friends_of, normalized_requests, pair_details,
+                                      single_pair, top_pairs)
 from friendgraph.plans.profiles import AsOf, ages_of, friend_ages_of, labels_of
 from friendgraph.session import fresh_path
 from friendgraph.sources.friend_lists import FriendGraph
@@ -210,18 +210,11 @@ def top_mutual_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, out)
 
 
-def _default_pair(spark: SparkSession, data_dir: str) -> tuple[int | None, int | None]:
-    """The pair ranked first by mutual-friend count (one row reaches the driver)."""
-    graph = FriendGraph(_friend_lists(spark, table_path(data_dir, FRIEND_LISTS)))
-    best = top_pairs(mutual_friends_of(graph), 1).select("user_a", "user_b").first()
-    return (best["user_a"], best["user_b"]) if best else (None, None)
-
-
 def pair_mutual_details_job(spark: SparkSession, data_dir: str, user1: int | None = None,
                             user2: int | None = None) -> DataFrame:
     """Question 3 as a job; without ids it asks about the pair with most mutual friends."""
     if user1 is None and user2 is None:
-        user1, user2 = _default_pair(spark, data_dir)
+        user1, user2 = first_ranked_pair(FriendGraph(_friend_lists(spark, table_path(data_dir, FRIEND_LISTS))))
     out = write_pair_details(spark, table_path(data_dir, FRIEND_LISTS), table_path(data_dir, PROFILES),
                              fresh_path(spark, "pair_mutual_details_job"), user1, user2)
     return read_lines(spark, out)

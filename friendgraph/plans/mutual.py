@@ -183,20 +183,24 @@ def pair_mutual_details(spark: SparkSession, data_dir: str, user1: int | None =
     Without ids, the pair asked about is the one ranked first by
     top_mutual_pairs, so the answer is never trivially empty.
     """
-    profiles = latest_profiles(read_profiles(spark, data_dir))
     if user1 is None and user2 is None:
-        graph = FriendGraph(read_friend_lists(spark, data_dir))
-        pair = (top_pairs(mutual_friends_of(graph), 1)
-                .select(F.col("user_a").alias("user1"), F.col("user_b").alias("user2")))
-    else:
-        # Only the two users' own lines matter; the id filter reaches the scan.
-        lines = read_friend_lists(spark, data_dir).where(F.col("user_id").isin([user1, user2]))
-        graph = FriendGraph(lines, materialize=False)
-        pair = single_pair(spark, user1, user2)
-    reqs = normalized_requests(pair)
+        user1, user2 = first_ranked_pair(FriendGraph(read_friend_lists(spark, data_dir)))
+    profiles = latest_profiles(read_profiles(spark, data_dir))
+    # Only the two users' own lines matter; the id filter reaches the scan.
+    lines = read_friend_lists(spark, data_dir).where(F.col("user_id").isin([user1, user2]))
+    graph = FriendGraph(lines, materialize=False)
+    reqs = normalized_requests(single_pair(spark, user1, user2))
     return pair_details(graph, profiles, reqs).select("user_a", "user_b", "details", "details_text")
 
 
+def first_ranked_pair(graph: FriendGraph) -> tuple[int | None, int | None]:
+    """The two ids of the pair with most mutual friends (ties by user_a, user_b); one row reaches the driver."""
+    counts = (mutual_member_rows(graph).groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("mutual_count"))
+              .select(*_text_keys(), "mutual_count"))
+    best = counts.orderBy(F.col("mutual_count").desc(), "user_a", "user_b").select("user_a", "user_b").first()
+    return (best["user_a"], best["user_b"]) if best else (None, None)
+
+
 def requested_lines(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
     """The raw friend-list lines of users named in a request; the request ids are the small side."""
     ids = (requests.select(F.col("user1").alias("user_id"))
