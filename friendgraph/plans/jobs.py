@@ -117,7 +117,7 @@ def write_pair_details(spark: SparkSession, friend_lists_path: str, profiles_pat
     _refuse_existing(spark, out_dir)
     # Only the two users' own lines matter; the id filter reaches the scan.
     lines = _friend_lists(spark, friend_lists_path).where(F.col("user_id").isin([user1, user2]))
-    graph = FriendGraph(lines, materialize=False)
+    graph = FriendGraph(lines, materialize=False, spread_input=False)
     profiles = latest_profiles(_profiles(spark, profiles_path))
     found = pair_details(graph, profiles, normalized_requests(single_pair(spark, user1, user2)))
     lines = found.select(pair_details_line(F.col("user_a"), F.col("user_b"), F.col("details_text")).alias("line"))

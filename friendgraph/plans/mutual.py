@@ -188,7 +188,7 @@ def pair_mutual_details(spark: SparkSession, data_dir: str, user1: int | None =
     profiles = latest_profiles(read_profiles(spark, data_dir))
     # Only the two users' own lines matter; the id filter reaches the scan.
     lines = read_friend_lists(spark, data_dir).where(F.col("user_id").isin([user1, user2]))
-    graph = FriendGraph(lines, materialize=False)
+    graph = FriendGraph(lines, materialize=False, spread_input=False)
     reqs = normalized_requests(single_pair(spark, user1, user2))
     return pair_details(graph, profiles, reqs).select("user_a", "user_b", "details", "details_text")
 
@@ -212,7 +212,7 @@ def requested_lines(spark: SparkSession, data_dir: str, requests: DataFrame) ->
 def pair_details_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair request answered with its mutual friends' names and states."""
     requests = read_pair_requests(spark, data_dir)
-    graph = FriendGraph(requested_lines(spark, data_dir, requests))
+    graph = FriendGraph(requested_lines(spark, data_dir, requests), spread_input=False)
     profiles = latest_profiles(read_profiles(spark, data_dir))
     return pair_details_for(graph, profiles, requests)
 
@@ -228,7 +228,7 @@ def pair_details_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def mutual_counts_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: whether the two are a friend pair and how many friends they share."""
     requests = read_pair_requests(spark, data_dir)
-    graph = FriendGraph(requested_lines(spark, data_dir, requests))
+    graph = FriendGraph(requested_lines(spark, data_dir, requests), spread_input=False)
     wanted = normalized_requests(requests).select("lo", "hi").distinct()
     mine = requested_edges(graph, wanted)
     deg = out_degrees(mine)

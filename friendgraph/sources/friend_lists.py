@@ -101,11 +101,13 @@ class FriendGraph:
     pairs, expansion, semi-join) parse and shuffle the raw lines only once,
     the plan's lineage starts at the written table, and the optimizer sees
     its real size. Without a checkpoint folder the edges stay a lazy plan.
+    `spread_input` spreads a table scan that arrives in too few partitions;
+    turn it off for inputs already cut down to a few users.
     """
 
-    def __init__(self, friend_lists: DataFrame, materialize: bool = True):
+    def __init__(self, friend_lists: DataFrame, materialize: bool = True, spread_input: bool = True):
         self.raw = friend_lists
-        self.lines = parse_friend_lines(spread(friend_lists))
+        self.lines = parse_friend_lines(spread(friend_lists) if spread_input else friend_lists)
         edges = edges_from_lines(self.lines)
         spark = friend_lists.sparkSession
         if materialize and has_checkpoint_root(spark):
