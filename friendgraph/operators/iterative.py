@@ -27,29 +27,47 @@ def undirected(edges: DataFrame, src: str = "user_id", dst: str = "friend_id") -
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components: user_id, component_id (smallest id in the component).
-
-    `nodes` has user_id; `edges` has src, dst in both directions. Each round
-    takes the smallest label among a node and its neighbours, then jumps
-    each label to its own label's label, which roughly halves long chains.
+def star_components(edges: DataFrame) -> DataFrame:
+    """Connected components of the ids that have an edge: node, component (its smallest id).
+
+    `edges` has integer columns src, dst in any direction. Two steps alternate:
+    every node first hands its smallest neighbour to its larger neighbours,
+    then to its smaller ones and itself. Each keeps the components and the number
+    of edges at most, and long chains shrink by a constant factor, so the number of
+    rounds grows with the logarithm of the graph. The loop ends when a round changes
+    nothing: then every node has one edge, to the smallest id of its component.
     """
-    labels = _cut(nodes.select("user_id", F.col("user_id").alias("label")))
-    for _ in range(max_rounds):
-        offered = (edges.join(labels.select(F.col("user_id").alias("src"), "label"), "src")
-                   .groupBy(F.col("dst").alias("user_id")).agg(F.min("label").alias("offer")))
-        lowered = (labels.join(offered, "user_id", "left")
-                   .select("user_id", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        jumped = (lowered.alias("n")
-                  .join(lowered.select(F.col("user_id").alias("label"), F.col("label").alias("up")), "label", "left")
-                  .select("user_id", F.least(F.col("label"), F.coalesce("up", "label")).alias("label")))
-        jumped = _cut(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "user_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+    def smallest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("low"))
+
+    def state(pairs: DataFrame) -> tuple:
+        return tuple(pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+    stars = _cut(edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+                 .distinct())
+    before = state(stars)
+    while True:
+        both = stars.unionByName(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        large = (both.join(smallest(both), "src").where("dst > src")
+                 .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct())
+        low = smallest(large)
+        small = (large.join(low, "src").where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+                 .unionByName(low.select("src", F.col("low").alias("dst"))).where("src != dst").distinct())
+        stars = _cut(small)
+        after = state(stars)
+        if after == before:
             break
-    return labels.withColumnRenamed("label", "component_id")
+        before = after
+    roots = stars.select(F.col("dst").alias("node")).distinct()
+    return (stars.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+            .unionByName(roots.select("node", F.col("node").alias("component"))))
+
+
+def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connected components of all `nodes`: user_id, component_id (smallest id in the component)."""
+    found = star_components(edges)
+    return (nodes.join(found.withColumnRenamed("node", "user_id"), "user_id", "left")
+            .select("user_id", F.coalesce("component", "user_id").alias("component_id")))
 
 
 def core_numbers(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
