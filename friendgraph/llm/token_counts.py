@@ -19,7 +19,8 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -196,7 +197,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     Null texts count as empty: no bytes, no tokens. A special token's string in a text is that one token.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = _compiled(tokenizer)
+        transducer = worker_transducer(tokenizer)
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 yield pa.RecordBatch.from_arrays(
@@ -207,15 +208,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
             .mapInArrow(run, COUNTED).withColumnRenamed("id", key))
 
 
-_kept: dict[int, CountingTransducer] = {}
-
-
-def _compiled(tokenizer: str) -> CountingTransducer:
+@lru_cache(maxsize=1)
+def worker_transducer(tokenizer: str) -> CountingTransducer:
     """The worker's transducer, kept with its states from task to task."""
-    if hash(tokenizer) not in _kept:
-        _kept.clear()
-        _kept[hash(tokenizer)] = CountingTransducer(tokenizer)
-    return _kept[hash(tokenizer)]
+    return CountingTransducer(tokenizer)
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:

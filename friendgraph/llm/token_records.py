@@ -18,8 +18,11 @@ from __future__ import annotations
 import math
 import re
 import struct
+import sys
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,7 @@ from friendgraph.llm.token_counts import byte_letters, read_tokenizer
 from friendgraph.session import fresh_path
 
 TEXT_BYTES_PER_FILE = 24 << 20
-PIECES_KEPT = 300_000
+PIECES_KEPT = 800_000
 BUFFER_BYTES = 4 << 20
 INDEX = "file_no int, file string, id bigint, offset bigint, length bigint, before bigint, n_tokens bigint"
 DIGEST = "id bigint, file string, offset bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
@@ -76,19 +79,31 @@ class PieceEncoder(dict):
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
+    def pack(self, ids: list[int]) -> bytes:
+        packed = array("H" if self.dtype.itemsize == 2 else "I", ids)
+        if sys.byteorder == "big":
+            packed.byteswap()
+        return packed.tobytes()
+
     def __missing__(self, piece: str) -> bytes:
         if self.WORD.fullmatch(piece):
             ids = [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self[piece] = found = np.array(ids, self.dtype).tobytes()
+        self[piece] = found = self.pack(ids)
         return found
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian integers."""
         if len(self) > PIECES_KEPT:
             self.clear()
-        return b"".join([self[piece] for piece in self.SPLIT.findall(text)])
+        return b"".join(map(self.__getitem__, self.SPLIT.findall(text)))
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str) -> PieceEncoder:
+    """The worker's encoder, kept with its pieces from task to task."""
+    return PieceEncoder(tokenizer)
 
 
 def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0, key: str = "doc_id",
@@ -100,8 +115,8 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0,
     first, and repeated rows are written as often as they occur. An empty table gives an empty index.
     """
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, rows = PieceEncoder(tokenizer), []
-        end = np.array([end_id], encoder.dtype).tobytes()
+        encoder, rows = worker_encoder(tokenizer), []
+        end = encoder.pack([end_id])
 
         def records() -> Iterator[bytes]:
             offset = before = 0
