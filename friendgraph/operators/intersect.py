@@ -34,13 +34,13 @@ def common_members(pairs: DataFrame, edges: DataFrame, x: str = "lo", y: str = "
     empty give no row.
     """
     oriented = orient_by_degree(pairs.select(x, y, deg_x, deg_y), x, y, deg_x, deg_y)
-    candidates = (oriented.select(x, y, "src", "dst")
-                  .join(edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("member")),
-                        "src"))
-    # The edge table is keyed by distinct (user, friend) pairs, so a hash table
-    # per partition is bounded and never skewed; hashing spares sorting every
-    # candidate row.
-    other_side = edges.select(F.col("user_id").alias("dst"), F.col("friend_id").alias("member")).hint("shuffle_hash")
+    # The other end is a common member only where it lists itself. Those few users are
+    # marked first, so a popular user does not meet itself once for every partner.
+    own = edges.where("user_id = friend_id").select(F.col("user_id").alias("dst"), F.lit(True).alias("lists_itself"))
+    candidates = (oriented.select(x, y, "src", "dst").join(own, "dst", "left")
+                  .join(edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("member")), "src")
+                  .where("member != dst or lists_itself"))
+    other_side = edges.select(F.col("user_id").alias("dst"), F.col("friend_id").alias("member"))
     return candidates.join(other_side, ["dst", "member"], "left_semi").select(x, y, "member")
 
 

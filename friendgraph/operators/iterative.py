@@ -10,6 +10,8 @@ driver.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select("user_id", F.coalesce("component", "user_id").alias("component_id")))
 
 
-def core_numbers(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
+def core_numbers(edges: DataFrame) -> DataFrame:
     """k-core number of every node with an edge: user_id, core.
 
     Starts from the degree and repeatedly replaces each node's value by the
@@ -79,7 +81,7 @@ def core_numbers(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
     neighbour list is ever collected.
     """
     core = _cut(edges.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("core")))
-    for _ in range(max_rounds):
+    while True:
         vals = (edges.join(core.select(F.col("user_id").alias("dst"), F.col("core").alias("x")), "dst")
                 .groupBy("src", "x").agg(F.count(F.lit(1)).alias("n")))
         at_least = F.sum("n").over(Window.partitionBy("src").orderBy(F.col("x").desc())
@@ -96,7 +98,7 @@ def core_numbers(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
     return core.select("user_id", F.col("core").cast("int"))
 
 
-def bfs_hops(spark: SparkSession, edges: DataFrame, sources: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(spark: SparkSession, edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Fewest directed steps from one source: user_id, hops.
 
     `edges` has user_id, friend_id; `sources` holds the starting user_id
@@ -105,7 +107,7 @@ def bfs_hops(spark: SparkSession, edges: DataFrame, sources: DataFrame, max_roun
     """
     visited = _cut(sources.select("user_id", F.lit(0).alias("hops")))
     frontier = visited
-    for level in range(1, max_rounds + 1):
+    for level in itertools.count(1):
         reached = (frontier.select("user_id").join(edges, "user_id")
                    .select(F.col("friend_id").alias("user_id")).distinct()
                    .join(visited.select("user_id"), "user_id", "left_anti")
@@ -118,7 +120,7 @@ def bfs_hops(spark: SparkSession, edges: DataFrame, sources: DataFrame, max_roun
     return visited.select("user_id", F.col("hops").cast("int"))
 
 
-def pair_distances(spark: SparkSession, edges: DataFrame, pairs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def pair_distances(spark: SparkSession, edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """Shortest undirected path length for many (rid, a, b) at once: rid, hops.
 
     Bidirectional search: each request grows a ball around a and one around
@@ -132,7 +134,7 @@ def pair_distances(spark: SparkSession, edges: DataFrame, pairs: DataFrame, max_
     front_a, front_b = side_a, side_b
     level_a = level_b = 0
     answers = None
-    for _ in range(max_rounds):
+    while True:
         n_a, n_b = front_a.count(), front_b.count()
         if n_a == 0 or n_b == 0:
             break

@@ -117,7 +117,7 @@ def write_pair_details(spark: SparkSession, friend_lists_path: str, profiles_pat
     _refuse_existing(spark, out_dir)
     # Only the two users' own lines matter; the id filter reaches the scan.
     lines = _friend_lists(spark, friend_lists_path).where(F.col("user_id").isin([user1, user2]))
-    graph = FriendGraph(lines, materialize=False, spread_input=False)
+    graph = FriendGraph(lines, materialize=False)
     profiles = latest_profiles(_profiles(spark, profiles_path))
     found = pair_details(graph, profiles, normalized_requests(single_pair(spark, user1, user2)))
     lines = found.select(pair_details_line(F.col("user_a"), F.col("user_b"), F.col("details_text")).alias("line"))
@@ -187,7 +187,7 @@ def ingest_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_friend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Friend-list lines holding a token that is not a valid id."""
-    return FriendGraph(_friend_lists(spark, table_path(data_dir, FRIEND_LISTS))).quarantine
+    return FriendGraph(_friend_lists(spark, table_path(data_dir, FRIEND_LISTS)), materialize=False).quarantine
 
 
 def ingest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,11 +210,14 @@ def top_mutual_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, out)
 
 
-def pair_mutual_details_job(spark: SparkSession, data_dir: str, user1: int | None = None,
-                            user2: int | None = None) -> DataFrame:
-    """Question 3 as a job; without ids it asks about the pair with most mutual friends."""
-    if user1 is None and user2 is None:
-        user1, user2 = first_ranked_pair(FriendGraph(_friend_lists(spark, table_path(data_dir, FRIEND_LISTS))))
+def first_pair_mutual_details_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`pair_mutual_details_job` for the pair with most mutual friends."""
+    graph = FriendGraph(_friend_lists(spark, table_path(data_dir, FRIEND_LISTS)))
+    return pair_mutual_details_job(spark, data_dir, *first_ranked_pair(graph))
+
+
+def pair_mutual_details_job(spark: SparkSession, data_dir: str, user1: int | None, user2: int | None) -> DataFrame:
+    """Question 3 as a job: the one written line, or none for null, equal and unknown ids."""
     out = write_pair_details(spark, table_path(data_dir, FRIEND_LISTS), table_path(data_dir, PROFILES),
                              fresh_path(spark, "pair_mutual_details_job"), user1, user2)
     return read_lines(spark, out)

@@ -176,19 +176,20 @@ def reciprocal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reciprocal_pairs_of(FriendGraph(read_friend_lists(spark, data_dir)))
 
 
-def pair_mutual_details(spark: SparkSession, data_dir: str, user1: int | None = None,
-                        user2: int | None = None) -> DataFrame:
+def first_pair_mutual_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`pair_mutual_details` of the pair that top_mutual_pairs ranks first."""
+    return pair_mutual_details(spark, data_dir, *first_ranked_pair(FriendGraph(read_friend_lists(spark, data_dir))))
+
+
+def pair_mutual_details(spark: SparkSession, data_dir: str, user1: int | None, user2: int | None) -> DataFrame:
     """First names and states of one pair's mutual friends (zero or one row).
 
-    Without ids, the pair asked about is the one ranked first by
-    top_mutual_pairs, so the answer is never trivially empty.
+    Null, equal and unknown ids give no row.
     """
-    if user1 is None and user2 is None:
-        user1, user2 = first_ranked_pair(FriendGraph(read_friend_lists(spark, data_dir)))
     profiles = latest_profiles(read_profiles(spark, data_dir))
     # Only the two users' own lines matter; the id filter reaches the scan.
     lines = read_friend_lists(spark, data_dir).where(F.col("user_id").isin([user1, user2]))
-    graph = FriendGraph(lines, materialize=False, spread_input=False)
+    graph = FriendGraph(lines, materialize=False)
     reqs = normalized_requests(single_pair(spark, user1, user2))
     return pair_details(graph, profiles, reqs).select("user_a", "user_b", "details", "details_text")
 
@@ -212,7 +213,7 @@ def requested_lines(spark: SparkSession, data_dir: str, requests: DataFrame) ->
 def pair_details_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair request answered with its mutual friends' names and states."""
     requests = read_pair_requests(spark, data_dir)
-    graph = FriendGraph(requested_lines(spark, data_dir, requests), spread_input=False)
+    graph = FriendGraph(requested_lines(spark, data_dir, requests))
     profiles = latest_profiles(read_profiles(spark, data_dir))
     return pair_details_for(graph, profiles, requests)
 
@@ -228,7 +229,7 @@ def pair_details_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def mutual_counts_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: whether the two are a friend pair and how many friends they share."""
     requests = read_pair_requests(spark, data_dir)
-    graph = FriendGraph(requested_lines(spark, data_dir, requests), spread_input=False)
+    graph = FriendGraph(requested_lines(spark, data_dir, requests))
     wanted = normalized_requests(requests).select("lo", "hi").distinct()
     mine = requested_edges(graph, wanted)
     deg = out_degrees(mine)

@@ -49,7 +49,7 @@ def test_pair_details_for_requests(spark, scale):
 
 def test_pair_mutual_details_default_pair(spark, scale):
     name, con = scale
-    assert_same_rows(mutual.pair_mutual_details(spark, sf_dir(name)), con,
+    assert_same_rows(mutual.first_pair_mutual_details(spark, sf_dir(name)), con,
                      mutual.PAIR_MUTUAL_DETAILS_SQL)
 
 
@@ -57,3 +57,8 @@ def test_mutual_counts_for_requests(spark, scale):
     name, con = scale
     assert_same_rows(mutual.mutual_counts_for_requests(spark, sf_dir(name)), con,
                      mutual.MUTUAL_COUNTS_FOR_REQUESTS_SQL)
+
+
+@pytest.mark.parametrize("pair", [(None, None), (7, None), (7, 7), (-1, -2)])
+def test_pair_mutual_details_of_no_pair(spark, pair):
+    assert mutual.pair_mutual_details(spark, sf_dir("sf0.001"), *pair).count() == 0
