@@ -80,6 +80,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     The h-index is computed from per-(node, value) counts, so no node's
     neighbour list is ever collected.
     """
+    edges = _cut(edges)
     core = _cut(edges.groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("core")))
     while True:
         vals = (edges.join(core.select(F.col("user_id").alias("dst"), F.col("core").alias("x")), "dst")
