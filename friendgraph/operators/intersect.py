@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HASH_RANGE = 1 << 20
+
 
 def orient_by_degree(pairs: DataFrame, x: str, y: str, deg_x: str, deg_y: str) -> DataFrame:
     """Add src (the end with the smaller (degree, id)) and dst (the other end)."""
@@ -26,12 +28,13 @@ def orient_by_degree(pairs: DataFrame, x: str, y: str, deg_x: str, deg_y: str) -
 
 
 def common_members(pairs: DataFrame, edges: DataFrame, x: str = "lo", y: str = "hi",
-                   deg_x: str = "deg_lo", deg_y: str = "deg_hi") -> DataFrame:
+                   deg_x: str = "deg_lo", deg_y: str = "deg_hi", share: float = 1.0) -> DataFrame:
     """Rows (x, y, member) for each member of F(x) ∩ F(y).
 
     `pairs` holds distinct pairs with both set sizes; `edges` is the
     directed edge table (user_id, friend_id). Pairs whose intersection is
-    empty give no row.
+    empty give no row. With a `share` below 1, each row is found with that
+    chance only, by a hash, and the rest never reach the second join.
     """
     oriented = orient_by_degree(pairs.select(x, y, deg_x, deg_y), x, y, deg_x, deg_y)
     # The other end is a common member only where it lists itself. Those few users are
@@ -40,6 +43,8 @@ def common_members(pairs: DataFrame, edges: DataFrame, x: str = "lo", y: str = "
     candidates = (oriented.select(x, y, "src", "dst").join(own, "dst", "left")
                   .join(edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("member")), "src")
                   .where("member != dst or lists_itself"))
+    if share < 1:
+        candidates = candidates.where(F.pmod(F.xxhash64(x, y, "member"), F.lit(HASH_RANGE)) < F.lit(int(share * HASH_RANGE)))
     other_side = edges.select(F.col("user_id").alias("dst"), F.col("friend_id").alias("member"))
     return candidates.join(other_side, ["dst", "member"], "left_semi").select(x, y, "member")
 

@@ -164,26 +164,30 @@ def pair_distances(spark: SparkSession, edges: DataFrame, pairs: DataFrame) -> D
     return answers.select("rid", F.col("hops").cast("int"))
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:
-    """Community labels by label propagation: user_id, label.
-
-    Each round every node takes the label most common among itself and its
-    neighbours, ties to the smallest label. Votes are counted per (node,
-    label) and the winner picked by an aggregate, so hubs never gather
+def label_propagation(edges: DataFrame) -> DataFrame:
+    """Community labels by weighted label propagation: user_id, label.
+
+    `edges` has src, dst in both directions and an integer weight. Each round
+    every node takes the label with the greatest weight around it, ties to the
+    smallest label; its own label weighs as much as its closest neighbour's.
+    The loop ends when a round adds nothing to the weight between nodes that
+    share a label. Votes are summed per (node, label), so hubs never gather
     their neighbour lists.
     """
-    labels = _cut(nodes.select("user_id", F.col("user_id").alias("label")))
-    for _ in range(rounds):
+    edges = _cut(edges)
+    own = _cut(edges.groupBy(F.col("src").alias("user_id")).agg(F.max("weight").alias("weight")))
+    labels = own.select("user_id", F.col("user_id").alias("label"))
+    agreed = 0
+    while True:
         votes = (edges.join(labels.select(F.col("user_id").alias("src"), "label"), "src")
-                 .select(F.col("dst").alias("user_id"), "label")
-                 .unionByName(labels.select("user_id", "label"))
-                 .groupBy("user_id", "label").agg(F.count(F.lit(1)).alias("n")))
-        best = votes.groupBy("user_id").agg(
-            F.min(F.struct((-F.col("n")).alias("neg"), F.col("label").alias("label"))).alias("b"))
-        new = _cut(best.select("user_id", F.col("b.label").alias("label")))
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "user_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
+                 .select(F.col("dst").alias("user_id"), "label", "weight")
+                 .unionByName(labels.join(own, "user_id").select("user_id", "label", "weight"))
+                 .groupBy("user_id", "label").agg(F.sum("weight").alias("weight")))
+        best = votes.groupBy("user_id").agg(F.max(F.struct("weight", (-F.col("label")).alias("minus_label"))).alias("best"))
+        new = _cut(best.select("user_id", (-F.col("best.minus_label")).alias("label")))
+        within = (edges.join(new.select(F.col("user_id").alias("src"), F.col("label").alias("one")), "src")
+                  .join(new.select(F.col("user_id").alias("dst"), F.col("label").alias("other")), "dst")
+                  .where("one = other").agg(F.sum("weight")).first()[0] or 0)
+        if within <= agreed:
+            return labels
+        labels, agreed = new, within
