@@ -15,9 +15,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from friendgraph.llm.text_hash import MULTIPLIER, Block, hashed_words, text_blocks
 
@@ -157,14 +157,14 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", ite
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)
-                for block in text_blocks(batch.column(1)):
+                for block in text_blocks(pc.struct_field(batch.column(0), text)):
                     clean[[block.first_row + row for row, *_ in finder.find(block)]] = False
-                yield batch.select([0]).filter(pa.array(clean))
+                yield batch.filter(pa.array(clean))
         return run
 
     for finder in _passes(items, item_key, item_text, rate):
-        rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-        docs = rows.mapInArrow(cleaner(finder), StructType(rows.schema.fields[:1])).select("row.*")
+        rows = docs.select(F.struct("*").alias("row"))
+        docs = rows.mapInArrow(cleaner(finder), rows.schema).select("row.*")
     return docs
 
 

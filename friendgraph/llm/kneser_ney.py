@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -35,9 +36,9 @@ from friendgraph.llm.text_hash import distinct_counts, hashed_words, mix, text_b
 
 START, END = np.uint64(1), np.uint64(2)
 TOP = np.uint64(0xFFFF << 48)
-TEXT_BYTES_PER_SHARD = 24 << 20
+TEXT_BYTES_PER_SHARD = 16 << 20
 PAIRS_PER_FLUSH = 3_000_000
-SCORING_BLOCK_BYTES = 12 << 20
+SCORING_BLOCK_BYTES = 6 << 20
 WORD_FIELDS = ("count", "once", "twice", "more", "before")
 
 COUNTED = "shard int, contexts binary, runs binary, tokens binary, counts binary"
@@ -91,16 +92,17 @@ def _token_pairs(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _counter(shards: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def flush(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         contexts, tokens = (np.concatenate(x) for x in zip(*held))
-        known, ids = np.unique(np.concatenate([contexts, tokens]), return_inverse=True)
-        ids = ids.astype(np.uint64)
-        pairs, counts = distinct_counts((ids[:len(contexts)] << np.uint64(32)) | ids[len(contexts):])
-        context, token = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        first = np.flatnonzero(np.diff(context, prepend=-1))
-        heads, runs = known[context[first]], np.diff(np.append(first, len(context)))
+        held.clear()
+        order = np.lexsort((tokens, contexts))
+        contexts, tokens = contexts[order], tokens[order]
+        first = np.flatnonzero(np.concatenate([[True], (contexts[1:] != contexts[:-1]) | (tokens[1:] != tokens[:-1])]))
+        counts = np.diff(np.append(first, len(contexts)))
+        contexts, tokens = contexts[first], tokens[first]
+        at = np.append(np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]])), len(contexts))
+        heads, runs = contexts[at[:-1]], np.diff(at)
         cuts = np.searchsorted(_shard_of(heads, shards), np.arange(shards + 1))
-        at = np.append(first, len(context))
         rows = [(s, heads[a:b].tobytes(), runs[a:b].astype(np.uint32).tobytes(),
-                 known[token[at[a]:at[b]]].tobytes(), counts[at[a]:at[b]].astype(np.uint32).tobytes())
+                 tokens[at[a]:at[b]].tobytes(), counts[at[a]:at[b]].astype(np.uint32).tobytes())
                 for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
         return pa.RecordBatch.from_arrays(
             [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[i] for r in rows], pa.binary()) for i in range(1, 5))],
@@ -258,14 +260,16 @@ class _Reader:
         """Per text: tokens, known tokens, unigram score, model score."""
         model = self.model
         contexts, tokens, begins = _token_pairs(block)
-        known, at = np.unique(np.concatenate([contexts, tokens]), return_inverse=True)
+        known, at = np.unique(np.append(tokens, START), return_inverse=True)
+        w, start = at[:-1], at[-1]
+        v = np.append(start, w[:-1])
+        v[begins[:-1]] = start
         stats = self._find(known, model.words, np.int64, len(WORD_FIELDS))
         counts = np.where(known == END, model.texts, stats[:, 0])
         low = _taken(stats[:, 4], model.word_discounts) / max(model.distinct_pairs, 1) + model.word_leftover / (model.vocabulary + 1)
         seen = np.maximum(stats[:, 0], 1)
         down = np.where(stats[:, 0] > 0, stats[:, 1:4] @ np.array(model.pair_discounts) / seen, 1.0)
         base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
-        v, w = at[:len(contexts)], at[len(contexts):]
         keys = _pair_keys(contexts, tokens)
         order = np.argsort(keys)
         pairs = np.empty(len(keys), np.int64)
@@ -276,8 +280,8 @@ class _Reader:
                 np.add.reduceat(base[w], each), np.add.reduceat(score, each)]
 
 
-def score(docs: DataFrame, text: str, keep: list[str], model: Model) -> DataFrame:
-    """Score every whole text.
+def score(docs: DataFrame, text: str, keep: list[str], model: Model, inside: str | None = None) -> DataFrame:
+    """Score every whole text. `inside` names the kept struct that holds the text, if one does; so it is sent once.
 
     Returns the columns `keep` with n_tokens (words and the end), n_known
     (tokens seen in training), base_score (log10 probability under add-half
@@ -287,12 +291,13 @@ def score(docs: DataFrame, text: str, keep: list[str], model: Model) -> DataFram
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(model)
         for batch in batches:
-            found = [reader.score(block) for block in text_blocks(batch.column(len(keep)), SCORING_BLOCK_BYTES)]
+            texts = pc.struct_field(batch.column(keep.index(inside)), text) if inside else batch.column(len(keep))
+            found = [reader.score(block) for block in text_blocks(texts, SCORING_BLOCK_BYTES)]
             if found:
                 columns = [pa.array(np.concatenate(x)) for x in zip(*found)]
                 yield pa.RecordBatch.from_arrays(batch.columns[:len(keep)] + columns, names)
 
-    chosen = docs.select(*keep, F.col(text).alias("__text"))
-    schema = StructType(chosen.schema.fields[:-1] + SCORED.fields)
+    chosen = docs.select(*keep) if inside else docs.select(*keep, F.col(text).alias("__text"))
+    schema = StructType(chosen.schema.fields[:len(keep)] + SCORED.fields)
     names = schema.names
     return chosen.mapInArrow(run, schema)

@@ -56,7 +56,7 @@ def classify(docs: DataFrame, trusted: DataFrame, text: str = "text", lang: str
               .agg(F.percentile_approx("level", quantile, 10_000).alias("level"), F.count("*").alias("n"))
               .where(F.col("n") >= LEAST_PER_LANGUAGE).drop("n"))
 
-    scored = kneser_ney.score(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")), "text", ["row"], model)
+    scored = kneser_ney.score(docs.select(F.struct("*").alias("row")), text, ["row"], model, inside="row")
     threshold = F.coalesce("level", F.lit(overall).cast("double"))
     level = _evened(F.lit(mean))
     return (scored.join(F.broadcast(levels), F.col("row")[lang] == F.col("__lang"), "left")
