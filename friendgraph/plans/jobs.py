@@ -152,18 +152,24 @@ def save_youngest_with_address(spark: SparkSession, friend_ages_dir: str, profil
     return out_dir
 
 
+def stages_folder(work_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> str:
+    """Where the ranking saves its stages for ages on that date."""
+    return f"{work_dir}/{as_of or DEFAULT_AS_OF}"
+
+
 def write_youngest_friend_ranking(spark: SparkSession, friend_lists_path: str | None, profiles_path: str,
                                   work_dir: str, out_dir: str, k: int = 10,
                                   as_of: AsOf = DEFAULT_AS_OF) -> str:
     """Write the k users whose youngest friend is oldest as `user<TAB>address, age` lines.
 
-    Stages save to `work_dir/friend_ages` (lines) and `work_dir/youngest`
-    (Parquet). A stage whose folder is already complete is skipped, so a
+    Stages save below `work_dir/<as_of>`, to `friend_ages` (lines) and `youngest`
+    (Parquet), so ages on one date never serve another. A stage whose folder is already complete is skipped, so a
     stopped run resumes where it left off and never rereads the friend
     lists once stage 1 is saved.
     """
     _refuse_existing(spark, out_dir)
-    ages_dir, youngest_dir = f"{work_dir}/friend_ages", f"{work_dir}/youngest"
+    stages = stages_folder(work_dir, as_of)
+    ages_dir, youngest_dir = f"{stages}/friend_ages", f"{stages}/youngest"
     if not folder_exists(spark, ages_dir):
         if friend_lists_path is None:
             raise ValueError("stage 1 output is missing and no friend lists were given")

@@ -83,6 +83,10 @@ def test_youngest_ranking_lines_and_resume(spark, con, scratch):
     again = jobs.write_youngest_friend_ranking(spark, "/nonexistent/friend_lists", pr, f"{scratch}/work",
                                                f"{scratch}/out2")
     assert ordered_lines(again) == want
+    # Ages on another date are worked out anew.
+    later = jobs.write_youngest_friend_ranking(spark, fl, pr, f"{scratch}/work", f"{scratch}/out3", as_of="2033-02-28")
+    assert [int(line.rsplit(", ", 1)[1]) for line in ordered_lines(later)] == [r[2] + 10 for r in con.sql(
+        profiles.TOP_USERS_BY_YOUNGEST_FRIEND_SQL).fetchall()]
 
 
 def test_ingest_jobs_write_clean_tables(spark, con, scratch):
