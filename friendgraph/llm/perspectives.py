@@ -18,26 +18,37 @@ from pyspark.sql import functions as F
 INSTRUCTIONS = "system"
 UNNAMED = "unknown"
 TURNS_PER_PART = 512
+TURNS_BEFORE = 64
 END = "<|end|>\n"
 
 
 def rotate(turns: DataFrame, dialogue: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text",
-           turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+           turns_per_part: int = TURNS_PER_PART, turns_before: int = TURNS_BEFORE) -> DataFrame:
     """One row for each participant of each dialogue: dialogue, part, participant, rendered, learnt, n_turns.
 
     `learnt` lists the spans (start, end; characters from 0, end excluded) of the participant's own turns with
     their end marks. Turns are ordered by number, then speaker and text. Dialogues whose turns are numbered beyond
-    `turns_per_part` are rendered in parts of so many, each for those who speak in it, so no dialogue outgrows
-    a task. Turns delivered twice are rendered once; a null number counts as the first; a null text is empty; turns
+    `turns_per_part` are rendered in parts of so many, so no dialogue outgrows a task. Every part is rendered for all
+    who speak anywhere in the dialogue. It opens with the instructions given until then and the turns of the last
+    `turns_before` numbers, which are there to be answered: they are not learnt again and n_turns leaves them out.
+    Turns delivered twice are rendered once; a null number counts as the first; a null text is empty; turns
     without a speaker are those of a user named unknown, who gets no perspective, and neither do instructions.
     """
     clean = turns.select(
         F.col(dialogue).alias("dialogue"), F.coalesce(F.col(turn).cast("long"), F.lit(0)).alias("number"),
         F.col(speaker).alias("speaker"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    parts = (clean.groupBy("dialogue", F.floor(F.col("number") / turns_per_part).alias("part"))
-             .agg(F.array_distinct(F.sort_array(F.collect_list(F.struct("number", "speaker", "text")))).alias("turns")))
-    voices = F.array_distinct(F.filter(F.col("turns.speaker"), lambda s: s.isNotNull() & (s != INSTRUCTIONS)))
-    each = parts.withColumn("participant", F.explode(voices))
+    first, last = (F.floor((F.col("number") + ahead) / turns_per_part) for ahead in (0, turns_before))
+    begin = F.col("part") * turns_per_part
+    parts = (clean.withColumn("part", F.explode(F.sequence(first, last))).groupBy("dialogue", "part")
+             .agg(F.collect_set(F.struct("number", "speaker", "text")).alias("turns"))
+             .where(F.exists("turns", lambda t: t["number"] >= begin)))
+    whole = clean.groupBy(F.col("dialogue").alias("of")).agg(
+        F.collect_set(F.when(F.col("speaker") != INSTRUCTIONS, F.col("speaker"))).alias("voices"),
+        F.collect_set(F.when(F.col("speaker") == INSTRUCTIONS, F.struct("number", "speaker", "text"))).alias("instructions"))
+    given = F.filter("instructions", lambda t: t["number"] < begin)
+    each = (parts.join(whole, F.col("dialogue").eqNullSafe(F.col("of")))
+            .withColumn("turns", F.sort_array(F.array_union("turns", given)))
+            .select("dialogue", "part", "turns", F.explode("voices").alias("participant")))
 
     def head(speaker):
         return (F.when(speaker == F.col("participant"), "<|assistant|>\n").when(speaker == INSTRUCTIONS, "<|system|>\n")
@@ -45,7 +56,7 @@ def rotate(turns: DataFrame, dialogue: str = "conv_id", turn: str = "turn", spea
 
     pieces = F.transform("turns", lambda t: F.struct(
         head(t["speaker"]).alias("head"), F.concat(t["text"], F.lit(END)).alias("body"),
-        F.coalesce(t["speaker"] == F.col("participant"), F.lit(False)).alias("own")))
+        ((t["number"] >= begin) & F.coalesce(t["speaker"] == F.col("participant"), F.lit(False))).alias("own")))
     spans = F.aggregate(
         "pieces", F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("spans")),
         lambda seen, p: F.struct(
@@ -58,7 +69,7 @@ def rotate(turns: DataFrame, dialogue: str = "conv_id", turn: str = "turn", spea
     rendered = F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"])), "")
     return each.withColumn("pieces", pieces).select(
         F.col("dialogue").alias(dialogue), "part", "participant", rendered.alias("rendered"), spans.alias("learnt"),
-        F.size("turns").alias("n_turns"))
+        F.size(F.filter("turns", lambda t: t["number"] >= begin)).alias("n_turns"))
 
 
 def conversation_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,3 +148,18 @@ def test_each_participant_learns_its_own_turns(spark):
     assert next(r.rendered for r in found if r.participant == "bob") == (
         "<|system|>\nbe kind<|end|>\n<|user name=ann|>\nhi<|end|>\n<|assistant|>\n<|end|>\n<|user name=unknown|>\npsst<|end|>\n"
         "<|user name=cat|>\nhi all<|end|>\n<|user name=ann|>\nbye<|end|>\n")
+
+
+def test_parts_of_a_long_dialogue_keep_voices_instructions_and_what_is_answered(spark):
+    # an invented talk in which cat speaks only at the start, with instructions that change later
+    turns = [(1, 0, "system", "be kind"), (1, 1, "cat", "hi"), (1, 2, "ann", "a2"), (1, 3, "bob", "b3"), (1, 4, "ann", "a4"),
+             (1, 5, "system", "be brief"), (1, 6, "bob", "b6"), (1, 7, "bob", "b7"), (1, 8, "ann", "a8")]
+    docs = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = {(r.part, r.participant): r for r in perspectives.rotate(docs, turns_per_part=4, turns_before=1).collect()}
+    assert set(found) == {(part, who) for part in range(3) for who in ("ann", "bob", "cat")}
+    assert found[2, "ann"].rendered == ("<|system|>\nbe kind<|end|>\n<|system|>\nbe brief<|end|>\n<|user name=bob|>\nb7<|end|>\n"
+                                        "<|assistant|>\na8<|end|>\n")
+    learnt = {who: [r.rendered[s.start:s.end - 8] for part in range(3) for r in [found[part, who]] for s in r.learnt]
+              for who in ("ann", "bob", "cat")}
+    assert learnt == {"ann": ["a2", "a4", "a8"], "bob": ["b3", "b6", "b7"], "cat": ["hi"]}
+    assert [found[part, "cat"].n_turns for part in range(3)] == [4, 4, 1] and "brief" not in found[0, "cat"].rendered
