@@ -98,7 +98,7 @@ class ItemFinder:
                     near[row, item].append(place - offset)
         for (row, item), starts in sorted(near.items()):
             item_id, pattern, budget = self.items[item]
-            best, checked = None, -1
+            best, checked = None, -math.inf
             for start in sorted(set(starts)):
                 if start <= checked:
                     continue

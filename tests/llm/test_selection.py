@@ -7,11 +7,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from friendgraph.llm import decontamination, host_rules, mixing, perspectives, resharding, simhash
+from friendgraph.llm.text_hash import text_blocks
 
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "i", "o", "un", "ar")]
 DOCS = "doc_id long, text string, source string"
@@ -89,6 +91,14 @@ def test_edited_items_are_found_and_clean_text_is_not(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, table).collect()} == {0, 1, 2}
 
 
+def test_item_without_its_first_words_is_found_at_the_very_start():
+    item = prose(random.Random(8), 10)
+    finder = decontamination.ItemFinder([(5, item)], 0.2)
+    for missing in (1, 2):
+        block = next(text_blocks(pa.array([" ".join(item.split()[missing:]), "other text"])))
+        assert list(finder.find(block)) == [(0, 5, missing, 10, 0, 9 - missing)]
+
+
 def test_measures_match_direct_counts(spark):
     rng = random.Random(4)
     # made-up texts with repeated passages, symbols and repeated lines
