@@ -1,20 +1,23 @@
-"""Interpolated modified Kneser-Ney word-pair model, counted in Spark.
+"""Interpolated modified Kneser-Ney model of word n-grams, counted in Spark.
 
 A text is its words, lower-cased in A-Z, then one end token; every token is
-predicted from the token before it. With c(v, w) the count of a pair, c(v) its
-sum over w, and cc(w) the number of different tokens seen before w:
+predicted from the order - 1 tokens before it, h. With h' for h without its first
+token, c(h, w) the count of an n-gram and c(h) its sum over w:
 
-    p(w | v) = max(c(v, w) - D(c(v, w)), 0) / c(v) + g(v) * p(w)
-    p(w)     = max(cc(w) - D'(cc(w)), 0) / pairs + g' / (V + 1)
+    p(w | h) = max(c(h, w) - D(c(h, w)), 0) / c(h) + g(h) * p(w | h')
+    p(w)     = max(c(w) - D(c(w)), 0) / sum of c + g' / (V + 1)
 
-D takes one of three discounts for counts of 1, 2, and 3 or more, estimated
-from the counts of counts; g gives the discounted mass to the lower order.
+The longest n-grams count as often as they occur, shorter ones once for each different
+token seen before them, or as often as they occur where a text begins with them.
+D takes one of three discounts for counts of 1, 2, and 3 or more, estimated for each
+length from the counts of counts; g gives the discounted mass to the lower order.
 
-Counting: each task reduces its texts to distinct pairs before the shuffle and
-deals them out by ranges of the hash of v, so a shard holds all pairs of its
+Counting: each task reduces its texts to distinct n-grams before the shuffle and
+deals them out by ranges of the hash of h, so a shard holds all n-grams of its
 contexts and a frequent word costs one row per task. Each shard is stored as
-sorted hash arrays in the shared folder. Workers memory-map them, sort the
-pairs of a block of texts, and read each shard once in order; no worker or
+sorted hash arrays in the shared folder and hands its n-grams, shortened by their
+first token, to the shards of the next length. Workers memory-map the arrays, sort the
+n-grams of a block of texts, and read each shard once in order; no worker or
 driver ever holds the model.
 """
 
@@ -32,36 +35,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from friendgraph.llm.shared_files import map_array, write_new
-from friendgraph.llm.text_hash import distinct_counts, hashed_words, mix, text_blocks
+from friendgraph.llm.text_hash import hashed_words, mix, text_blocks
 
 START, END = np.uint64(1), np.uint64(2)
 TOP = np.uint64(0xFFFF << 48)
 TEXT_BYTES_PER_SHARD = 16 << 20
-PAIRS_PER_FLUSH = 3_000_000
+TOKENS_PER_FLUSH = 3_000_000
 SCORING_BLOCK_BYTES = 6 << 20
-WORD_FIELDS = ("count", "once", "twice", "more", "before")
 
-COUNTED = "shard int, contexts binary, runs binary, tokens binary, counts binary"
-MERGED = "shard int, pairs string, pair_counts string, sizes array<bigint>, words binary, stats binary"
-STORED = "shard int, words string, stats string, sizes array<bigint>"
+COUNTED = "shard int, contexts binary, runs binary, tokens binary, counts binary, times binary"
+STORED = "grams string, gram_counts string, heads string, head_stats string, sizes array<bigint>"
 SCORED = StructType([StructField("n_tokens", LongType()), StructField("n_known", LongType()),
                      StructField("base_score", DoubleType()), StructField("score", DoubleType())])
 
 
+@dataclass
+class Level:
+    """The n-grams of one length: the names of their arrays by shard, and their discounts."""
+
+    grams: dict[int, tuple[str, str]]
+    heads: dict[int, tuple[str, str]]
+    discounts: tuple[float, float, float]
+
+
 @dataclass
 class Model:
-    """Where the arrays lie, and the few numbers that hold for all shards."""
+    """Where the arrays lie, by length of the n-grams from 1, and the few numbers that hold for all shards."""
 
     folder: str
     shards: int
-    pairs: dict[int, tuple[str, str]]
-    words: dict[int, tuple[str, str]]
+    levels: list[Level]
     tokens: int
     vocabulary: int
     distinct_pairs: int
-    texts: int
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
     word_leftover: float
 
 
@@ -69,55 +75,88 @@ def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(48)) * np.uint64(shards) >> np.uint64(16)).astype(np.int64)
 
 
-def _pair_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """One hash per pair that sorts by the context's shard first."""
+def _context_keys(words: list[np.ndarray]) -> np.ndarray:
+    """One hash for the tokens before the last; a single word has none and stands for itself."""
+    keys = words[0]
+    for word in words[1:-1]:
+        keys = mix(keys * np.uint64(3) + word)
+    return keys
+
+
+def _gram_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """One hash per n-gram that sorts by the context's shard first."""
     return (contexts & TOP) | (mix(contexts * np.uint64(3) + tokens) >> np.uint64(16))
 
 
-def _token_pairs(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Contexts and tokens of a block's texts, and where each text's tokens begin."""
-    words, per_row = hashed_words(block)
+def _token_grams(block, order: int, trim: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
+    """The n-grams that end in each token of a block's texts, word by word, and where each text's tokens begin."""
+    words, per_row = hashed_words(block, trim=trim)
     begins = np.concatenate([[0], np.cumsum(per_row + 1)])
     tokens = np.empty(begins[-1], np.uint64)
     ends = begins[1:] - 1
     inner = np.ones(len(tokens), bool)
     inner[ends] = False
     tokens[inner], tokens[ends] = words, END
-    contexts = np.empty_like(tokens)
-    contexts[1:] = tokens[:-1]
-    contexts[begins[:-1]] = START
-    return contexts, tokens, begins
-
-
-def _counter(shards: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def flush(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        contexts, tokens = (np.concatenate(x) for x in zip(*held))
+    grams = [tokens]
+    for _ in range(order - 1):
+        before = np.empty_like(tokens)
+        before[1:] = grams[0][:-1]
+        before[begins[:-1]] = START
+        grams.insert(0, before)
+    return grams, begins
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where sorted rows differ from the row before."""
+    return np.flatnonzero(np.concatenate([[True], np.any([x[1:] != x[:-1] for x in columns], axis=0)]))
+
+
+def _dealt(words: list[np.ndarray], shards: int, times: np.ndarray | None = None) -> list[tuple]:
+    """Rows of COUNTED: the distinct n-grams by shard, with their counts and, when given, the sums of `times`."""
+    contexts, tokens = _context_keys(words), words[-1]
+    order = np.lexsort((tokens, contexts)) if len(words) > 1 else np.argsort(tokens)
+    contexts, tokens = contexts[order], tokens[order]
+    first = _changes(contexts, tokens)
+    counts = np.diff(np.append(first, len(order)))
+    if times is not None:
+        times = np.add.reduceat(times[order], first)
+        if len(words) > 1:
+            counts = np.where(words[0][order[first]] == START, times, counts)
+    contexts, tokens = contexts[first], tokens[first]
+    at = np.append(_changes(contexts), len(contexts))
+    heads = [word[order[first[at[:-1]]]] for word in words[:-1]]
+    cuts = np.searchsorted(_shard_of(contexts[at[:-1]], shards), np.arange(shards + 1))
+
+    def packed(values: np.ndarray) -> bytes:
+        return np.minimum(values, 0xFFFFFFFF).astype(np.uint32).tobytes()
+
+    return [(s, np.stack([h[a:b] for h in heads], axis=1).tobytes() if heads else None,
+             packed(np.diff(at[a:b + 1])) if heads else None, tokens[at[a]:at[b]].tobytes(), packed(counts[at[a]:at[b]]),
+             None if times is None else packed(times[at[a]:at[b]]))
+            for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+
+
+def _columns(rows: list[tuple]) -> tuple[list[pa.Array], list[str]]:
+    kinds = (pa.int32(), *[pa.binary()] * 5)
+    return ([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
+            ["shard", "contexts", "runs", "tokens", "counts", "times"])
+
+
+def _counter(shards: int, order: int, trim: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def flush(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+        words = [np.concatenate(x) for x in zip(*held)]
         held.clear()
-        order = np.lexsort((tokens, contexts))
-        contexts, tokens = contexts[order], tokens[order]
-        first = np.flatnonzero(np.concatenate([[True], (contexts[1:] != contexts[:-1]) | (tokens[1:] != tokens[:-1])]))
-        counts = np.diff(np.append(first, len(contexts)))
-        contexts, tokens = contexts[first], tokens[first]
-        at = np.append(np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]])), len(contexts))
-        heads, runs = contexts[at[:-1]], np.diff(at)
-        cuts = np.searchsorted(_shard_of(heads, shards), np.arange(shards + 1))
-        rows = [(s, heads[a:b].tobytes(), runs[a:b].astype(np.uint32).tobytes(),
-                 tokens[at[a]:at[b]].tobytes(), counts[at[a]:at[b]].astype(np.uint32).tobytes())
-                for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[i] for r in rows], pa.binary()) for i in range(1, 5))],
-            ["shard", "contexts", "runs", "tokens", "counts"])
+        return pa.RecordBatch.from_arrays(*_columns(_dealt(words, shards)))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                contexts, tokens, _ = _token_pairs(block)
-                held.append((contexts, tokens))
-                size += len(tokens)
-                if size >= PAIRS_PER_FLUSH:
+                held.append(_token_grams(block, order, trim)[0])
+                size += len(held[-1][0])
+                if size * max(order - 1, 1) >= TOKENS_PER_FLUSH:
                     yield flush(held)
-                    held, size = [], 0
+                    size = 0
         if held:
             yield flush(held)
 
@@ -125,74 +164,50 @@ def _counter(shards: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Re
 
 
 def _joined(column: pa.ChunkedArray, dtype) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_buffer(), dtype) for x in column if x.is_valid])
-
+    return np.concatenate([np.frombuffer(x.as_buffer(), dtype) for x in column])
 
-def _counts_of_counts(counts: np.ndarray) -> list[int]:
-    return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
 
-
-def _merger(folder: str, shards: int) -> Callable[[pa.Table], pa.Table]:
-    """All counted pairs of one shard: store them, and hand out what each word's shard needs."""
+def _merger(folder: str, shards: int, length: int) -> Callable[[pa.Table], pa.Table]:
+    """All counted n-grams of one shard: store them, and hand out the shorter ones they end in."""
 
     def merge(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        contexts = np.repeat(_joined(table.column("contexts"), np.uint64), _joined(table.column("runs"), np.uint32))
         tokens, counts = _joined(table.column("tokens"), np.uint64), _joined(table.column("counts"), np.uint32)
-        keys = _pair_keys(contexts, tokens)
+        times = counts if table.column("times").null_count else _joined(table.column("times"), np.uint32)
+        words = [tokens]
+        if length > 1:
+            heads = _joined(table.column("contexts"), np.uint64).reshape(-1, length - 1)
+            words = [*np.repeat(heads, _joined(table.column("runs"), np.uint32), axis=0).T, tokens]
+        contexts = _context_keys(words)
+        keys = _gram_keys(contexts, tokens) if length > 1 else tokens
         order = np.argsort(keys)
         keys = keys[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        counts = np.add.reduceat(counts[order].astype(np.int64), first)
-        contexts, tokens = contexts[order][first], tokens[order][first]
-        pairs = write_new(folder, f"pairs-{shard}", [keys[first].tobytes()])
-        pair_counts = write_new(folder, f"counts-{shard}", [np.minimum(counts, 0xFFFFFFFF).astype(np.uint32).tobytes()])
-        words, at = np.unique(contexts, return_inverse=True)
-        stats = np.zeros((len(words), len(WORD_FIELDS)), np.int64)
-        np.add.at(stats[:, 0], at, counts)
-        for column, hit in ((1, counts == 1), (2, counts == 2), (3, counts > 2)):
-            stats[:, column] = np.bincount(at[hit], minlength=len(words))
-        rows = [(shard, pairs, pair_counts, [*_counts_of_counts(counts), len(counts)], words.tobytes(), stats.tobytes())]
-        followed, before = distinct_counts(tokens)
-        cuts = np.searchsorted(_shard_of(followed, shards), np.arange(shards + 1))
-        for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if b > a:
-                rows.append((s, None, None, None, followed[a:b].tobytes(), before[a:b].astype(np.uint32).tobytes()))
-        kinds = (pa.int32(), pa.string(), pa.string(), pa.list_(pa.int64()), pa.binary(), pa.binary())
-        return pa.Table.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-                                    ["shard", "pairs", "pair_counts", "sizes", "words", "stats"])
+        first = _changes(keys)
+        keys = keys[first]
+        counts, times = (np.add.reduceat(x[order].astype(np.int64), first) for x in (counts, times))
+        order = order[first]
+
+        def store(name: str, values: np.ndarray) -> str:
+            return write_new(folder, f"{name}-{length}-{shard}", [values.tobytes()])
+
+        sizes = [*(int((counts == k).sum()) for k in (1, 2, 3, 4)), int((counts > 2).sum()), len(counts),
+                 int(counts.sum()), int(times.sum())]
+        if length == 1:
+            names, rows = [store("grams", keys), store("counts", np.stack([counts, times], axis=1)), None, None], []
+        else:
+            names = [store("grams", keys), store("counts", np.minimum(counts, 0xFFFFFFFF).astype(np.uint32))]
+            heads, at = np.unique(contexts[order], return_inverse=True)
+            stats = [np.bincount(at, weights, len(heads)) for weights in (counts, counts == 1, counts == 2, counts > 2)]
+            names += [store("heads", heads), store("stats", np.stack(stats, axis=1).astype(np.float32))]
+            rows = _dealt([word[order] for word in words[1:]], shards, times)
+        columns, titles = _columns([(shard, *[None] * 5), *rows])
+        stored = [pa.array([name, *[None] * len(rows)], pa.string()) for name in names]
+        return pa.Table.from_arrays([*columns, *stored, pa.array([sizes, *[None] * len(rows)], pa.list_(pa.int64()))],
+                                    [*titles, "grams", "gram_counts", "heads", "head_stats", "sizes"])
 
     return merge
 
 
-def _word_storer(folder: str) -> Callable[[pa.Table], pa.Table]:
-    """The words of one shard with their counts as context and as successor."""
-
-    def store(table: pa.Table) -> pa.Table:
-        shard = table.column("shard")[0].as_py()
-        words, stats = [], []
-        for row in table.select(["pairs", "words", "stats"]).to_pylist():
-            words.append(np.frombuffer(row["words"], np.uint64))
-            if row["pairs"]:
-                stats.append(np.frombuffer(row["stats"], np.int64).reshape(-1, len(WORD_FIELDS)))
-            else:
-                stats.append(np.zeros((len(words[-1]), len(WORD_FIELDS)), np.int64))
-                stats[-1][:, 4] = np.frombuffer(row["stats"], np.uint32)
-        words, stats = np.concatenate(words), np.concatenate(stats)
-        order = np.argsort(words)
-        words = words[order]
-        first = np.flatnonzero(np.concatenate([[True], words[1:] != words[:-1]]))
-        words, stats = words[first], np.add.reduceat(stats[order], first, axis=0)
-        count, before = stats[:, 0], stats[:, 4]
-        texts = int(count[words == START].sum())
-        names = [write_new(folder, f"words-{shard}", [words.tobytes()]), write_new(folder, f"stats-{shard}", [stats.tobytes()])]
-        sizes = [*_counts_of_counts(before), int(count.sum()), int((before > 0).sum()), int((before > 2).sum()), texts]
-        return pa.table({"shard": pa.array([shard], pa.int32()), "words": [names[0]], "stats": [names[1]],
-                         "sizes": pa.array([sizes], pa.list_(pa.int64()))})
-
-    return store
-
-
 def _discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
     """Discounts for counts of 1, 2 and more. Where a count of counts is missing,
     as in tiny corpora, the estimate is undefined and 0.5, 0.75, 0.9 stand in."""
@@ -203,28 +218,30 @@ def _discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]
     return tuple(min(max(d, 0.01), k) for k, d in enumerate(found, start=1))
 
 
-def train(docs: DataFrame, text: str, folder: str) -> Model:
-    """Count the model over all rows of `docs` and store it below `folder`.
+def train(docs: DataFrame, text: str, folder: str, order: int = 2, trim: bool = False) -> Model:
+    """Count the n-grams of up to `order` words over all rows of `docs` and store them below `folder`.
 
     Null texts count as empty ones. An empty table gives a model in which every
-    token is equally likely.
+    token is equally likely. `trim` leaves punctuation at the edges of words aside.
     """
     texts = docs.select(F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = min(max(8, math.ceil(size / TEXT_BYTES_PER_SHARD)), 1 << 16)
-    counted = texts.mapInArrow(_counter(shards), COUNTED)
-    merged = counted.groupBy("shard").applyInArrow(_merger(folder, shards), MERGED)
-    merged.write.parquet(f"{folder}/merged")
-    merged = docs.sparkSession.read.parquet(f"{folder}/merged")
-    stored = merged.groupBy("shard").applyInArrow(_word_storer(folder), STORED).collect()
-    pairs = merged.where("pairs is not null").select("shard", "pairs", "pair_counts", "sizes").collect()
-    pair_sizes = [sum(x) for x in zip(*(r.sizes for r in pairs))] or [0] * 5
-    word_sizes = [sum(x) for x in zip(*(r.sizes for r in stored))] or [0] * 8
-    n1, n2, n3, n4, tokens, vocabulary, more, n_texts = word_sizes
-    low = _discounts(n1, n2, n3, n4)
-    leftover = (low[0] * n1 + low[1] * n2 + low[2] * more) / pair_sizes[4] if pair_sizes[4] else 1.0
-    return Model(folder, shards, {r.shard: (r.pairs, r.pair_counts) for r in pairs}, {r.shard: (r.words, r.stats) for r in stored},
-                 tokens, vocabulary, pair_sizes[4], n_texts, _discounts(*pair_sizes[:4]), low, leftover)
+    shards = min(max(8, math.ceil(size * max(order - 1, 1) / TEXT_BYTES_PER_SHARD)), 1 << 16)
+    grams = texts.mapInArrow(_counter(shards, order, trim), COUNTED)
+    levels = []
+    for length in range(order, 0, -1):
+        merged = grams.groupBy("shard").applyInArrow(_merger(folder, shards, length), f"{COUNTED}, {STORED}")
+        merged.write.parquet(f"{folder}/merged-{length}")
+        merged = docs.sparkSession.read.parquet(f"{folder}/merged-{length}")
+        grams = merged.where("tokens is not null").select("shard", "contexts", "runs", "tokens", "counts", "times")
+        stored = merged.where("grams is not null").select("shard", "grams", "gram_counts", "heads", "head_stats", "sizes").collect()
+        sizes = [sum(x) for x in zip(*(r.sizes for r in stored))] or [0] * 8
+        levels.insert(0, Level({r.shard: (r.grams, r.gram_counts) for r in stored},
+                               {r.shard: (r.heads, r.head_stats) for r in stored}, _discounts(*sizes[:4])))
+    n1, n2, _, _, more, vocabulary, pairs, tokens = sizes
+    low = levels[0].discounts
+    leftover = (low[0] * n1 + low[1] * n2 + low[2] * more) / pairs if pairs else 1.0
+    return Model(folder, shards, levels, tokens, vocabulary, pairs, leftover)
 
 
 def _taken(counts: np.ndarray, discounts: tuple[float, float, float]) -> np.ndarray:
@@ -245,7 +262,7 @@ class _Reader:
 
     def _find(self, keys: np.ndarray, files: dict[int, tuple[str, str]], dtype, width: int) -> np.ndarray:
         """The values stored for sorted keys, zero where there are none."""
-        out = np.zeros((len(keys), width), np.int64)
+        out = np.zeros((len(keys), width), dtype)
         cuts = np.searchsorted(_shard_of(keys, self.model.shards), np.arange(self.model.shards + 1))
         for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
             if b > a and shard in files:
@@ -256,28 +273,37 @@ class _Reader:
                 out[a + hit] = values[at[hit]]
         return out
 
+    def words(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For sorted tokens: how many tokens they follow, and how often they occur."""
+        return self._find(tokens, self.model.levels[0].grams, np.int64, 2).T
+
+    def base(self, times: np.ndarray) -> np.ndarray:
+        """Log10 probability of words that occur so often, with half a time added to each."""
+        return np.log10((times + 0.5) / (self.model.tokens + 0.5 * (self.model.vocabulary + 1)))
+
     def score(self, block) -> list[np.ndarray]:
         """Per text: tokens, known tokens, unigram score, model score."""
         model = self.model
-        contexts, tokens, begins = _token_pairs(block)
-        known, at = np.unique(np.append(tokens, START), return_inverse=True)
-        w, start = at[:-1], at[-1]
-        v = np.append(start, w[:-1])
-        v[begins[:-1]] = start
-        stats = self._find(known, model.words, np.int64, len(WORD_FIELDS))
-        counts = np.where(known == END, model.texts, stats[:, 0])
-        low = _taken(stats[:, 4], model.word_discounts) / max(model.distinct_pairs, 1) + model.word_leftover / (model.vocabulary + 1)
-        seen = np.maximum(stats[:, 0], 1)
-        down = np.where(stats[:, 0] > 0, stats[:, 1:4] @ np.array(model.pair_discounts) / seen, 1.0)
-        base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
-        keys = _pair_keys(contexts, tokens)
-        order = np.argsort(keys)
-        pairs = np.empty(len(keys), np.int64)
-        pairs[order] = self._find(keys[order], model.pairs, np.uint32, 1)[:, 0]
-        score = np.log10(_taken(pairs, model.pair_discounts) / seen[v] + down[v] * low[w])
+        grams, begins = _token_grams(block, len(model.levels))
+        known, w = np.unique(grams[-1], return_inverse=True)
+        before, times = self.words(known)
+        low = _taken(before, model.levels[0].discounts) / max(model.distinct_pairs, 1) + model.word_leftover / (model.vocabulary + 1)
+        chance = low[w]
+        for length, level in enumerate(model.levels[1:], start=2):
+            contexts = _context_keys(grams[-length:])
+            keys = _gram_keys(contexts, grams[-1])
+            order = np.argsort(contexts)
+            stats = self._find(contexts[order], level.heads, np.float32, 4)
+            seen, down = np.empty(len(keys)), np.empty(len(keys))
+            seen[order] = np.maximum(stats[:, 0], 1)
+            down[order] = np.where(stats[:, 0] > 0, stats[:, 1:] @ np.array(level.discounts) / np.maximum(stats[:, 0], 1), 1.0)
+            order = np.argsort(keys)
+            counts = np.empty(len(keys), np.int64)
+            counts[order] = self._find(keys[order], level.grams, np.uint32, 1)[:, 0]
+            chance = _taken(counts, level.discounts) / seen + down * chance
         each = begins[:-1]
-        return [np.diff(begins), np.add.reduceat((counts > 0)[w].astype(np.int64), each),
-                np.add.reduceat(base[w], each), np.add.reduceat(score, each)]
+        return [np.diff(begins), np.add.reduceat((times > 0)[w].astype(np.int64), each),
+                np.add.reduceat(self.base(times)[w], each), np.add.reduceat(np.log10(chance), each)]
 
 
 def score(docs: DataFrame, text: str, keep: list[str], model: Model, inside: str | None = None) -> DataFrame:

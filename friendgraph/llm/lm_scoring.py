@@ -9,16 +9,19 @@ from friendgraph.llm import kneser_ney
 from friendgraph.llm.shared_files import remove_folder
 from friendgraph.session import fresh_path
 
+ORDER = 3
 
-def score_corpus(docs: DataFrame, train: F.Column, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Train on the rows where `train` holds and score all rows.
+
+def score_corpus(docs: DataFrame, train: F.Column, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
+                 order: int = ORDER) -> DataFrame:
+    """Train on the rows where `train` holds and score all rows, each word by the `order` - 1 words before it.
 
     Returns `keep`, the columns of `kneser_ney.score`, and train_tokens. Null
     texts count as empty: one token, the end. Equal texts get equal scores.
     The stored model is removed once all scores are saved.
     """
-    folder = fresh_path(docs.sparkSession, "word-pairs")
-    model = kneser_ney.train(docs.where(train), text, folder)
+    folder = fresh_path(docs.sparkSession, "word-runs")
+    model = kneser_ney.train(docs.where(train), text, folder, order)
     scored = kneser_ney.score(docs, text, list(keep), model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
     scored = scored.checkpoint(eager=True)
     remove_folder(folder)

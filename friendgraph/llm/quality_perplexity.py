@@ -19,6 +19,7 @@ TRUSTED_DOCUMENTS = 20_000
 QUANTILE = 0.995
 LEAST_PER_LANGUAGE = 50
 PRIOR_TOKENS = 20
+ORDER = 3
 
 
 def _evened(mean: F.Column) -> F.Column:
@@ -45,7 +46,7 @@ def classify(docs: DataFrame, trusted: DataFrame, text: str = "text", lang: str
     (docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
      .join(F.broadcast(chosen), "id").write.parquet(f"{folder}/sample"))
     chosen = spark.read.parquet(f"{folder}/sample")
-    model = kneser_ney.train(chosen.where("fit"), "text", f"{folder}/model")
+    model = kneser_ney.train(chosen.where("fit"), "text", f"{folder}/model", ORDER)
 
     held = kneser_ney.score(chosen.where("not fit"), "text", ["lang"], model)
     mean = held.agg(-F.sum("score") / F.sum("n_tokens")).first()[0] or 0.0

@@ -8,6 +8,7 @@ on how many rows a batch holds; a single text is never cut.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ BLANK = np.zeros(256, bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
+MARK = np.zeros(256, bool)
+MARK[[ord(c) for c in string.punctuation]] = True
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _powers: list[np.ndarray] = []
 
@@ -106,9 +109,17 @@ def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.diff(np.searchsorted(starts, block.offsets))
 
 
-def hashed_words(block: Block, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a block, and the number of words of each row."""
+def hashed_words(block: Block, lower: bool = True, trim: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a block, and the number of words of each row.
+
+    `trim` leaves ASCII punctuation at the edges of words aside; a word of nothing else becomes empty.
+    """
     starts, ends, per_row = word_spans(block)
+    if trim:
+        inner = np.append(np.flatnonzero(~MARK[block.data]), len(block.data))
+        starts = np.minimum(inner[np.searchsorted(inner, starts)], ends)
+        last = np.searchsorted(inner, ends) - 1
+        ends = np.maximum(np.where(last >= 0, inner[last] + 1, 0), starts)
     return span_hashes(LOWER[block.data] if lower else block.data, starts, ends), per_row
 
 

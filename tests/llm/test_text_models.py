@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from friendgraph.llm import lm_scoring, quality_perplexity, token_counts, token_records
+from friendgraph.llm import kneser_ney, lm_scoring, quality_perplexity, token_counts, token_records
 
 # invented fragments that meet every rule of the tokenizer's splitting
 FRAGMENTS = ["'", "'s", "'re", "ll", " ", "  ", "\n", "\t", " the", "The", "ing", "é", "ß", "中", "😀", "12", "٣", "_", "--", "!", ".",
@@ -91,6 +91,35 @@ def test_scores_match_direct_counts_and_predict_held_out_text(spark):
     assert sum(r.score for r in held) > 0.5 * sum(r.base_score for r in held)
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_longer_runs_of_words_match_direct_counts(spark, tmp_path, order):
+    rng = random.Random(9)
+    texts = [[*rng.choices("abcdef", [9, 5, 3, 2, 1, 1], k=rng.randint(0, 12)), "\n"] for _ in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(t[:-1])) for i, t in enumerate(texts)], "doc_id long, text string")
+    model = kneser_ney.train(docs.where("doc_id < 200"), "text", f"file://{tmp_path}/model", order)
+
+    def runs(text: list[str], length: int) -> list[tuple[str, ...]]:
+        padded = ["<"] * (length - 1) + text
+        return [tuple(padded[i:i + length]) for i in range(len(text))]
+
+    counts = {order: Counter(g for t in texts[:200] for g in runs(t, order))}
+    for length in range(order - 1, 0, -1):
+        plain = Counter(g for t in texts[:200] for g in runs(t, length))
+        after = Counter(g[1:] for g in counts[length + 1])
+        counts[length] = Counter({g: plain[g] if g[0] == "<" else after[g] for g in plain})
+
+    def chance(gram: tuple[str, ...]) -> float:
+        own, cut = counts[len(gram)], (0, *model.levels[len(gram) - 1].discounts)
+        alike = [n for g, n in own.items() if g[:-1] == gram[:-1]]
+        lower = chance(gram[1:]) if len(gram) > 1 else 1 / (len(own) + 1)
+        if not alike:
+            return lower
+        return (max(own[gram] - cut[min(own[gram], 3)], 0) + sum(cut[min(n, 3)] for n in alike) * lower) / sum(alike)
+
+    for row in kneser_ney.score(docs, "text", ["doc_id"], model).collect():
+        assert row.score == pytest.approx(sum(math.log10(chance(g)) for g in runs(texts[row.doc_id], order)), rel=1e-5)
+
+
 def test_improbable_text_is_rejected_and_clean_text_kept(spark):
     rng = random.Random(6)
     words = ["tree", "house", "river", "stone", "light", "cloud", "road", "field"]
