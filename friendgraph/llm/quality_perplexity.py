@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from friendgraph.llm import kneser_ney
 from friendgraph.session import fresh_path
 
-TRUSTED_DOCUMENTS = 20_000
+TRUSTED_DOCUMENTS = 16_000
 QUANTILE = 0.995
+FITTED_PER_LANGUAGE = 4_000
 LEAST_PER_LANGUAGE = 50
 PRIOR_TOKENS = 20
 ORDER = 3
@@ -28,31 +29,49 @@ def _evened(mean: F.Column) -> F.Column:
     return (PRIOR_TOKENS * mean - F.col("score")) / (PRIOR_TOKENS + F.col("n_tokens"))
 
 
+def _drawn(named: DataFrame, keys: DataFrame, folder: str, sample: int, held_out: int) -> DataFrame:
+    """The keys (column id) that documents have, with lang and fit: whether a model is to be counted from them.
+
+    Of each language as large a share is drawn as of all, or FITTED_PER_LANGUAGE documents if that is more,
+    but at most four in five where any are to be held out, and `held_out` of them first.
+    """
+    (named.select("id", "lang").join(keys, "id", "left_semi").groupBy("id").agg(F.min("lang").alias("lang"))
+     .write.parquet(folder))
+    known = named.sparkSession.read.parquet(folder)
+    share = F.greatest(F.lit(sample / max(known.count(), 1)), FITTED_PER_LANGUAGE / F.col("n"))
+    share = F.least(share, F.lit(0.8 if held_out else 1.0), 1 - held_out / F.col("n"))
+    # one row per language
+    shares = known.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("n")).select("of", share.alias("share"))
+    return (known.join(F.broadcast(shares), F.col("lang").eqNullSafe(F.col("of")))
+            .select("id", "lang", (F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(1_000_000)) < F.col("share") * 1_000_000).alias("fit")))
+
+
 def classify(docs: DataFrame, trusted: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
              sample: int = TRUSTED_DOCUMENTS, quantile: float = QUANTILE) -> DataFrame:
     """Judge every document: columns row (all input columns), n_tokens, log_perplexity, threshold, kept.
 
-    `trusted` holds the keys of good documents; at most `sample` of them, taken
-    by hash order, fit the model (four in five) and the thresholds (the rest).
+    `trusted` holds the keys of good documents. About `sample` of them fit the model, with more of small
+    languages (see _drawn); all others set the thresholds.
     Languages with under 50 documents for the threshold, and a null language,
     use the quantile over all languages. A text without words is rejected. With no
     trusted document there is nothing to measure by, and all texts with words are kept.
     """
     spark = docs.sparkSession
     folder = fresh_path(spark, "trusted-text")
-    chosen = (trusted.select(F.col(key).alias("id")).dropna().distinct()
-              .orderBy(F.xxhash64("id"), "id").limit(sample)
-              .withColumn("fit", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(5)) != 0))
-    (docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-     .join(F.broadcast(chosen), "id").write.parquet(f"{folder}/sample"))
-    chosen = spark.read.parquet(f"{folder}/sample")
-    model = kneser_ney.train(chosen.where("fit"), "text", f"{folder}/model", ORDER)
-
-    held = kneser_ney.score(chosen.where("not fit"), "text", ["lang"], model)
+    named = docs.select(F.col(key).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+    good = _drawn(named, trusted.select(F.col(key).alias("id")), f"{folder}/trusted", sample, 2 * LEAST_PER_LANGUAGE)
+    # a number of keys bounded by the languages
+    named.join(F.broadcast(good.where("fit").select("id")), "id").write.parquet(f"{folder}/sample")
+    model = kneser_ney.train(spark.read.parquet(f"{folder}/sample"), "text", f"{folder}/model", ORDER)
+
+    # scored before they are picked out, so that no text is shuffled
+    (kneser_ney.score(named, "text", ["id", "lang"], model).join(good.where("not fit").select("id"), "id", "left_semi")
+     .write.parquet(f"{folder}/held-out"))
+    held = spark.read.parquet(f"{folder}/held-out")
     mean = held.agg(-F.sum("score") / F.sum("n_tokens")).first()[0] or 0.0
     held = held.withColumn("level", _evened(F.lit(mean)))
     overall = held.agg(F.percentile_approx("level", quantile, 10_000)).first()[0]
-    # at most sample / (5 * LEAST_PER_LANGUAGE) rows or so, whatever the corpus
+    # one row per language
     levels = (held.where("lang is not null").groupBy(F.col("lang").alias("__lang"))
               .agg(F.percentile_approx("level", quantile, 10_000).alias("level"), F.count("*").alias("n"))
               .where(F.col("n") >= LEAST_PER_LANGUAGE).drop("n"))

@@ -131,3 +131,14 @@ def test_improbable_text_is_rejected_and_clean_text_kept(spark):
     kept = {r.doc_id for r in judged if r.kept}
     assert len(judged) == len(rows) and not kept & set(range(600, len(rows))) and len(kept) > 580
     assert quality_perplexity.classify(docs.limit(0), docs.select("doc_id").limit(0)).count() == 0
+
+
+def test_small_language_has_its_own_threshold(spark, monkeypatch):
+    monkeypatch.setattr(quality_perplexity, "FITTED_PER_LANGUAGE", 100)
+    rng = random.Random(10)
+    words = {"en": ["tree", "house", "river", "stone"], "es": [a + b + c for a in "bdfglmnprst" for b in "aeiou" for c in "lnrs"]}
+    rows = [(i, " ".join(rng.choices(words[lang], k=60)), lang) for i, lang in enumerate(["en"] * 4000 + ["es"] * 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality_perplexity.classify(docs, docs.select("doc_id"), sample=400).select("row.lang", "threshold", "kept").collect()
+    assert len({r.threshold for r in judged}) == 2
+    assert sum(r.kept for r in judged if r.lang == "es") >= 190
