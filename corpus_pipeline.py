@@ -13,8 +13,10 @@ from friendgraph.session import fresh_path
 
 
 def keep_probable_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose perplexity under a model of trusted text is too high for their language."""
-    return quality_perplexity.classify(docs, quality_perplexity.trusted_ids(spark, data_dir)).where("kept").select("row.*")
+    """Drop toxic documents and those whose perplexity under a model of trusted text is too high for their language."""
+    judged = quality_perplexity.classify(docs, quality_perplexity.trusted_ids(spark, data_dir),
+                                         toxic=quality_perplexity.toxic_ids(spark, data_dir))
+    return judged.where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

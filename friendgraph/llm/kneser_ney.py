@@ -306,24 +306,38 @@ class _Reader:
                 np.add.reduceat(self.base(times)[w], each), np.add.reduceat(np.log10(chance), each)]
 
 
-def score(docs: DataFrame, text: str, keep: list[str], model: Model, inside: str | None = None) -> DataFrame:
+def _contrast(block, one: _Reader, other: _Reader) -> np.ndarray:
+    """Per text: the most that a word's log10 probability in one model exceeds that in the other.
+    Words that the first model has never seen say nothing and count as 0."""
+    (tokens,), begins = _token_grams(block, 1, trim=True)
+    known, at = np.unique(tokens, return_inverse=True)
+    times = one.words(known)[1]
+    ratio = np.where(times > 0, one.base(times) - other.base(other.words(known)[1]), 0.0)
+    return np.maximum.reduceat(ratio[at], begins[:-1])
+
+
+def score(docs: DataFrame, text: str, keep: list[str], model: Model, inside: str | None = None,
+          contrast: tuple[Model, Model] | None = None) -> DataFrame:
     """Score every whole text. `inside` names the kept struct that holds the text, if one does; so it is sent once.
 
     Returns the columns `keep` with n_tokens (words and the end), n_known
     (tokens seen in training), base_score (log10 probability under add-half
-    unigram counts) and score (log10 probability under the model).
+    unigram counts) and score (log10 probability under the model). With two more
+    models, counted with `trim`, `contrast` is the largest log10 ratio of a word's
+    probability in the first to that in the second.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = _Reader(model)
+        reader, pair = _Reader(model), [_Reader(m) for m in contrast or ()]
         for batch in batches:
             texts = pc.struct_field(batch.column(keep.index(inside)), text) if inside else batch.column(len(keep))
-            found = [reader.score(block) for block in text_blocks(texts, SCORING_BLOCK_BYTES)]
+            found = [reader.score(block) + ([_contrast(block, *pair)] if pair else []) for block in text_blocks(texts, SCORING_BLOCK_BYTES)]
             if found:
                 columns = [pa.array(np.concatenate(x)) for x in zip(*found)]
                 yield pa.RecordBatch.from_arrays(batch.columns[:len(keep)] + columns, names)
 
     chosen = docs.select(*keep) if inside else docs.select(*keep, F.col(text).alias("__text"))
-    schema = StructType(chosen.schema.fields[:len(keep)] + SCORED.fields)
+    schema = StructType(chosen.schema.fields[:len(keep)] + SCORED.fields
+                        + ([StructField("contrast", DoubleType())] if contrast else []))
     names = schema.names
     return chosen.mapInArrow(run, schema)

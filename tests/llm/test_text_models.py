@@ -142,3 +142,17 @@ def test_small_language_has_its_own_threshold(spark, monkeypatch):
     judged = quality_perplexity.classify(docs, docs.select("doc_id"), sample=400).select("row.lang", "threshold", "kept").collect()
     assert len({r.threshold for r in judged}) == 2
     assert sum(r.kept for r in judged if r.lang == "es") >= 190
+
+
+def test_toxic_words_in_normal_prose_are_rejected(spark):
+    rng = random.Random(11)
+    words = ["tree", "house", "river", "stone", "light", "cloud", "road", "field"]
+    texts = [rng.choices(words, k=80) for _ in range(700)]
+    for text in texts[600:]:
+        # made-up insults, with punctuation at their edges
+        text[rng.randrange(80)] = rng.choice(["Grobnik", "grobnik,", "\"zlorp!\"", "zlorp"])
+    docs = spark.createDataFrame([(i, " ".join(t), "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    judged = quality_perplexity.classify(docs, docs.where("doc_id < 600").select("doc_id"),
+                                         toxic=docs.where("doc_id between 600 and 649").select("doc_id"))
+    kept = {r.doc_id for r in judged.where("kept").select("row.doc_id").collect()}
+    assert not kept & set(range(600, 700)) and len(kept) > 580
