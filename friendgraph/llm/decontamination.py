@@ -58,9 +58,10 @@ class ItemFinder:
             words, per_row = hashed_words(block)
             for row in np.split(words, np.cumsum(per_row)[:-1]):
                 item_id, at = items[at][0], at + 1
-                if len(row) < LEAST_WORDS:
+                if not len(row):
                     continue
-                budget = int(rate * len(row))
+                # a few words say little, so short items are only found word for word
+                budget = int(rate * len(row)) if len(row) >= LEAST_WORDS else 0
                 cuts = [len(row) * i // (budget + 1) for i in range(budget + 2)]
                 for a, b in zip(cuts[:-1], cuts[1:]):
                     pieces[b - a].append((int(self._grams(row[a:b], b - a)[0]), len(self.items), a))
@@ -127,8 +128,10 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
                item_text: str = "text", rate: float = EDIT_RATE) -> DataFrame:
     """Every item found in every document, with its closest passage (word positions from 0).
 
-    Words are lower-cased in A-Z. Items of fewer than eight words say too little and match nothing, as do null texts.
-    Repeated document rows give repeated results.
+    Words are lower-cased in A-Z. Items of fewer than eight words match only where all their words follow each other
+    unchanged; null, empty and blank items match nothing, and nothing matches a null text. Of several passages with equally
+    few edits the first counts. Repeated document rows give repeated results; an item listed twice is found once. Without
+    documents or items the result is empty. Texts of any length are searched whole.
     """
     def searcher(finder: ItemFinder):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,7 +38,9 @@ from friendgraph.llm.shared_files import map_array, write_new
 from friendgraph.llm.text_hash import hashed_words, mix, text_blocks
 
 START, END = np.uint64(1), np.uint64(2)
-TOP = np.uint64(0xFFFF << 48)
+SHARD_BITS = 24
+TOP = np.uint64(((1 << SHARD_BITS) - 1) << (64 - SHARD_BITS))
+WIDE = "wide"
 TEXT_BYTES_PER_SHARD = 16 << 20
 TOKENS_PER_FLUSH = 3_000_000
 SCORING_BLOCK_BYTES = 6 << 20
@@ -72,7 +74,7 @@ class Model:
 
 
 def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return ((hashes >> np.uint64(48)) * np.uint64(shards) >> np.uint64(16)).astype(np.int64)
+    return ((hashes >> np.uint64(64 - SHARD_BITS)) * np.uint64(shards) >> np.uint64(SHARD_BITS)).astype(np.int64)
 
 
 def _context_keys(words: list[np.ndarray]) -> np.ndarray:
@@ -85,7 +87,7 @@ def _context_keys(words: list[np.ndarray]) -> np.ndarray:
 
 def _gram_keys(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """One hash per n-gram that sorts by the context's shard first."""
-    return (contexts & TOP) | (mix(contexts * np.uint64(3) + tokens) >> np.uint64(16))
+    return (contexts & TOP) | (mix(contexts * np.uint64(3) + tokens) >> np.uint64(SHARD_BITS))
 
 
 def _token_grams(block, order: int, trim: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
@@ -112,7 +114,8 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 
 def _dealt(words: list[np.ndarray], shards: int, times: np.ndarray | None = None) -> list[tuple]:
-    """Rows of COUNTED: the distinct n-grams by shard, with their counts and, when given, the sums of `times`."""
+    """Rows of COUNTED: the distinct n-grams by shard, with their counts and, when given, the sums of `times`.
+    Counts of one task take 4 bytes each; with `times` they are those of the whole corpus and take 8."""
     contexts, tokens = _context_keys(words), words[-1]
     order = np.lexsort((tokens, contexts)) if len(words) > 1 else np.argsort(tokens)
     contexts, tokens = contexts[order], tokens[order]
@@ -127,12 +130,10 @@ def _dealt(words: list[np.ndarray], shards: int, times: np.ndarray | None = None
     heads = [word[order[first[at[:-1]]]] for word in words[:-1]]
     cuts = np.searchsorted(_shard_of(contexts[at[:-1]], shards), np.arange(shards + 1))
 
-    def packed(values: np.ndarray) -> bytes:
-        return np.minimum(values, 0xFFFFFFFF).astype(np.uint32).tobytes()
-
+    width = np.uint32 if times is None else np.int64
     return [(s, np.stack([h[a:b] for h in heads], axis=1).tobytes() if heads else None,
-             packed(np.diff(at[a:b + 1])) if heads else None, tokens[at[a]:at[b]].tobytes(), packed(counts[at[a]:at[b]]),
-             None if times is None else packed(times[at[a]:at[b]]))
+             np.diff(at[a:b + 1]).astype(np.uint32).tobytes() if heads else None, tokens[at[a]:at[b]].tobytes(),
+             counts[at[a]:at[b]].astype(width).tobytes(), None if times is None else times[at[a]:at[b]].astype(width).tobytes())
             for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
 
 
@@ -172,8 +173,9 @@ def _merger(folder: str, shards: int, length: int) -> Callable[[pa.Table], pa.Ta
 
     def merge(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        tokens, counts = _joined(table.column("tokens"), np.uint64), _joined(table.column("counts"), np.uint32)
-        times = counts if table.column("times").null_count else _joined(table.column("times"), np.uint32)
+        tokens, first_level = _joined(table.column("tokens"), np.uint64), bool(table.column("times").null_count)
+        counts = _joined(table.column("counts"), np.uint32 if first_level else np.int64)
+        times = counts if first_level else _joined(table.column("times"), np.int64)
         words = [tokens]
         if length > 1:
             heads = _joined(table.column("contexts"), np.uint64).reshape(-1, length - 1)
@@ -195,7 +197,8 @@ def _merger(folder: str, shards: int, length: int) -> Callable[[pa.Table], pa.Ta
         if length == 1:
             names, rows = [store("grams", keys), store("counts", np.stack([counts, times], axis=1)), None, None], []
         else:
-            names = [store("grams", keys), store("counts", np.minimum(counts, 0xFFFFFFFF).astype(np.uint32))]
+            wide = counts.max() > 0xFFFFFFFF
+            names = [store("grams", keys), store(f"{WIDE}-counts" if wide else "counts", counts.astype(np.uint64 if wide else np.uint32))]
             heads, at = np.unique(contexts[order], return_inverse=True)
             stats = [np.bincount(at, weights, len(heads)) for weights in (counts, counts == 1, counts == 2, counts > 2)]
             names += [store("heads", heads), store("stats", np.stack(stats, axis=1).astype(np.float32))]
@@ -226,7 +229,7 @@ def train(docs: DataFrame, text: str, folder: str, order: int = 2, trim: bool =
     """
     texts = docs.select(F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = min(max(8, math.ceil(size * max(order - 1, 1) / TEXT_BYTES_PER_SHARD)), 1 << 16)
+    shards = min(max(8, math.ceil(size * max(order - 1, 1) / TEXT_BYTES_PER_SHARD)), 1 << SHARD_BITS)
     grams = texts.mapInArrow(_counter(shards, order, trim), COUNTED)
     levels = []
     for length in range(order, 0, -1):
@@ -257,12 +260,12 @@ class _Reader:
 
     def _map(self, name: str, dtype) -> np.ndarray:
         if name not in self.maps:
-            self.maps[name] = map_array(self.model.folder, name, dtype)
+            self.maps[name] = map_array(self.model.folder, name, np.uint64 if name.startswith(WIDE) else dtype)
         return self.maps[name]
 
     def _find(self, keys: np.ndarray, files: dict[int, tuple[str, str]], dtype, width: int) -> np.ndarray:
         """The values stored for sorted keys, zero where there are none."""
-        out = np.zeros((len(keys), width), dtype)
+        out = np.zeros((len(keys), width), np.int64 if dtype is np.uint32 else dtype)
         cuts = np.searchsorted(_shard_of(keys, self.model.shards), np.arange(self.model.shards + 1))
         for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
             if b > a and shard in files:

@@ -9,17 +9,22 @@ from friendgraph.llm import kneser_ney
 from friendgraph.llm.shared_files import remove_folder
 from friendgraph.session import fresh_path
 
-ORDER = 3
+ORDER = 2
 
 
 def score_corpus(docs: DataFrame, train: F.Column, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
                  order: int = ORDER) -> DataFrame:
     """Train on the rows where `train` holds and score all rows, each word by the `order` - 1 words before it.
 
-    Returns `keep`, the columns of `kneser_ney.score`, and train_tokens. Null
-    texts count as empty: one token, the end. Equal texts get equal scores.
+    Two words keep the model at about three times the size of the texts; each further word adds about four times more.
+    Returns `keep`, the columns of `kneser_ney.score`, and train_tokens; `keep` can hold none of those names. Null
+    texts count as empty: one token, the end. Equal texts get equal scores. An empty table gives an empty result, and
+    texts of any length are scored whole.
     The stored model is removed once all scores are saved.
     """
+    clash = {*kneser_ney.SCORED.names, "train_tokens"} & set(keep)
+    if clash:
+        raise ValueError(f"rename the columns {sorted(clash)}: the scores have these names")
     folder = fresh_path(docs.sparkSession, "word-runs")
     model = kneser_ney.train(docs.where(train), text, folder, order)
     scored = kneser_ney.score(docs, text, list(keep), model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))

@@ -17,38 +17,46 @@ from pyspark.sql import functions as F
 
 INSTRUCTIONS = "system"
 UNNAMED = "unknown"
-TURNS_PER_PART = 512
 TURNS_BEFORE = 64
 END = "<|end|>\n"
 
 
 def rotate(turns: DataFrame, dialogue: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text",
-           turns_per_part: int = TURNS_PER_PART, turns_before: int = TURNS_BEFORE) -> DataFrame:
+           turns_per_part: int | None = None, turns_before: int = TURNS_BEFORE) -> DataFrame:
     """One row for each participant of each dialogue: dialogue, part, participant, rendered, learnt, n_turns.
 
     `learnt` lists the spans (start, end; characters from 0, end excluded) of the participant's own turns with
-    their end marks. Turns are ordered by number, then speaker and text. Dialogues whose turns are numbered beyond
-    `turns_per_part` are rendered in parts of so many, so no dialogue outgrows a task. Every part is rendered for all
-    who speak anywhere in the dialogue. It opens with the instructions given until then and the turns of the last
-    `turns_before` numbers, which are there to be answered: they are not learnt again and n_turns leaves them out.
+    their end marks. Turns are ordered by number, then speaker and text. A dialogue is rendered whole, as part 0, however
+    long it is. With `turns_per_part`, for models that read only so much, those with more turn numbers are rendered in parts
+    of so many. Every part is rendered for all who speak anywhere in the dialogue. It opens with the instructions given
+    until then and the turns of the last `turns_before` numbers, which are there to be answered: they are not learnt
+    again and n_turns leaves them out.
     Turns delivered twice are rendered once; a null number counts as the first; a null text is empty; turns
-    without a speaker are those of a user named unknown, who gets no perspective, and neither do instructions.
+    without a speaker are those of a user named unknown, who gets no perspective, and neither do instructions. Turns
+    without a dialogue's key form one dialogue. An empty table gives an empty result.
     """
     clean = turns.select(
         F.col(dialogue).alias("dialogue"), F.coalesce(F.col(turn).cast("long"), F.lit(0)).alias("number"),
         F.col(speaker).alias("speaker"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    first, last = (F.floor((F.col("number") + ahead) / turns_per_part) for ahead in (0, turns_before))
-    begin = F.col("part") * turns_per_part
-    parts = (clean.withColumn("part", F.explode(F.sequence(first, last))).groupBy("dialogue", "part")
-             .agg(F.collect_set(F.struct("number", "speaker", "text")).alias("turns"))
-             .where(F.exists("turns", lambda t: t["number"] >= begin)))
     whole = clean.groupBy(F.col("dialogue").alias("of")).agg(
         F.collect_set(F.when(F.col("speaker") != INSTRUCTIONS, F.col("speaker"))).alias("voices"),
-        F.collect_set(F.when(F.col("speaker") == INSTRUCTIONS, F.struct("number", "speaker", "text"))).alias("instructions"))
-    given = F.filter("instructions", lambda t: t["number"] < begin)
-    each = (parts.join(whole, F.col("dialogue").eqNullSafe(F.col("of")))
-            .withColumn("turns", F.sort_array(F.array_union("turns", given)))
-            .select("dialogue", "part", "turns", F.explode("voices").alias("participant")))
+        F.collect_set(F.struct("number", "speaker", "text") if turns_per_part is None else
+                      F.when(F.col("speaker") == INSTRUCTIONS, F.struct("number", "speaker", "text"))).alias("turns"))
+    if turns_per_part is None:
+        begin = F.lit(-1 << 63)
+        each = whole.select(F.col("of").alias("dialogue"), F.lit(0).cast("long").alias("part"), F.sort_array("turns").alias("turns"),
+                            F.explode("voices").alias("participant"))
+    else:
+        first, last = (F.floor((F.col("number") + ahead) / turns_per_part) for ahead in (0, turns_before))
+        begin = F.col("part") * turns_per_part
+        parts = (clean.withColumn("part", F.explode(F.sequence(first, last))).groupBy("dialogue", "part")
+                 .agg(F.collect_set(F.struct("number", "speaker", "text")).alias("turns"))
+                 .where(F.exists("turns", lambda t: t["number"] >= begin)))
+        whole = whole.withColumnRenamed("turns", "instructions")
+        given = F.filter("instructions", lambda t: t["number"] < begin)
+        each = (parts.join(whole, F.col("dialogue").eqNullSafe(F.col("of")))
+                .withColumn("turns", F.sort_array(F.array_union("turns", given)))
+                .select("dialogue", "part", "turns", F.explode("voices").alias("participant")))
 
     def head(speaker):
         return (F.when(speaker == F.col("participant"), "<|assistant|>\n").when(speaker == INSTRUCTIONS, "<|system|>\n")

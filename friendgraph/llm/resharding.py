@@ -5,10 +5,10 @@ the shards. The cheapest flow from the old sizes to the new capacities therefore
 in each shard what fits there and sends only the surplus, to shards that have room.
 
 Documents move in blocks: those of one old shard, one size class and one bucket of a
-hash of the key. Only the blocks' sizes reach the driver, a number fixed by the shards and
-not by the corpus. There each shard's blocks are dealt to its flows, largest first, so the
-small ones even out the rest. A document's place then follows from its block, without a join
-over the corpus, and only shards that lose or gain a block are written anew.
+hash of the key. Each class of a shard has at least BUCKETS of them, and more where one would outgrow a task. Only
+the blocks' sizes reach the driver, a row for every BLOCK_BYTES of the corpus at most. There each shard's blocks are
+dealt to its flows, largest first, so the small ones even out the rest. A document's place then follows from its
+block, without a join over the corpus, and only shards that lose or gain a block are written anew.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from friendgraph.session import fresh_path
 
 BUCKETS = 64
+BLOCK_BYTES = 256 << 20
 RECORD_BYTES = 16
 BLOCK = ["old_shard", "size_class", "bucket"]
 SHARDS = 40
@@ -93,31 +94,58 @@ def record_size(text: str) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + RECORD_BYTES).cast("long")
 
 
-def _with_block(docs: DataFrame, old_shard: Column, key: str, text: str) -> DataFrame:
-    return docs.select(F.struct("*").alias("row"), old_shard.cast("int").alias("old_shard"), record_size(text).alias("size"),
-                       F.floor(F.log2(record_size(text))).cast("int").alias("size_class"),
-                       F.xxhash64(key).alias("order")).withColumn("bucket", F.pmod("order", F.lit(BUCKETS)).cast("int"))
+def _block_sizes(filed: DataFrame) -> list[tuple[int, int, int, int, int]]:
+    sizes = filed.groupBy(*BLOCK).agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
+    return [tuple(row) for row in sizes.collect()]
+
+
+def _in_blocks(docs: DataFrame, old_shard: Column, key: str, text: str) -> tuple[DataFrame, list[tuple[int, int, int, int, int]]]:
+    """The rows with their block, and the size of every block."""
+    filed = docs.select(F.struct("*").alias("row"), F.coalesce(old_shard.cast("int"), F.lit(0)).alias("old_shard"),
+                        record_size(text).alias("size"), F.floor(F.log2(record_size(text))).cast("int").alias("size_class"),
+                        F.xxhash64(key).alias("order")).withColumn("bucket", F.pmod("order", F.lit(BUCKETS)).cast("int"))
+    sizes = _block_sizes(filed)
+    finer: dict[tuple[int, int], int] = defaultdict(lambda: 1)
+    for shard, size_class, _, size, _ in sizes:
+        finer[shard, size_class] = max(finer[shard, size_class], -(-size // BLOCK_BYTES))
+    if max(finer.values(), default=1) > 1:
+        # one row for each size class of each old shard
+        times = docs.sparkSession.createDataFrame([(*k, n) for k, n in finer.items()], "old_shard int, size_class int, times int")
+        filed = (filed.join(F.broadcast(times), ["old_shard", "size_class"])
+                 .withColumn("bucket", F.pmod("order", F.lit(BUCKETS) * F.col("times")).cast("int")).drop("times"))
+        sizes = _block_sizes(filed)
+    return filed, sizes
 
 
 def reshard(docs: DataFrame, old_shard: Column, capacities: list[float], folder: str, key: str = "doc_id",
             text: str = "text") -> tuple[Plan, DataFrame]:
     """Plan the transfers and write the affected shards to `folder`, partitioned by shard.
 
-    `old_shard` numbers the shard a row lies in now; a number beyond the capacities is a shard to be emptied.
-    Returns the plan and the written rows: row (all input columns), size, old_shard, slot, shard. Slots count
-    from 0 without gaps. Null texts take the overhead alone; rows with equal keys share a block and each keep a slot.
+    `old_shard` numbers the shard a row lies in now; a number beyond the capacities is a shard to be emptied, and null
+    counts as 0. Returns the plan and all rows: row (all input columns), size, old_shard, slot, shard. Those of affected
+    shards are read from `folder`; shards that lose and gain nothing are not written again, and theirs come from `docs`.
+    Slots count from 0 without gaps. Null texts take the overhead alone; rows with equal keys share a block and each keep
+    a slot. An empty table gives an empty result. A text of any length is one row and moves whole.
     """
     spark = docs.sparkSession
-    filed = _with_block(docs, old_shard, key, text)
-    sizes = filed.groupBy(*BLOCK).agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).collect()
-    plan = plan_blocks([tuple(r) for r in sizes], capacities)
-    # one row per block: at most BUCKETS for each size class of each old shard
+    filed, sizes = _in_blocks(docs, old_shard, key, text)
+    plan = plan_blocks(sizes, capacities)
+    # one row per block: a bounded number for each BLOCK_BYTES of the corpus
     places = spark.createDataFrame(plan.blocks, "old_shard int, size_class int, bucket int, shard int, first_slot long")
     within = F.row_number().over(Window.partitionBy(*BLOCK).orderBy("order", F.col(f"row.{key}"))) - 1
-    moved = (filed.join(F.broadcast(places), BLOCK).where(F.col("shard").isin(*plan.affected) if plan.affected else F.lit(False))
-             .withColumn("slot", F.col("first_slot") + within))
-    (moved.select("row", "size", "old_shard", "slot", "shard").write.partitionBy("shard").parquet(folder))
-    return plan, spark.read.schema(moved.select("row", "size", "old_shard", "slot", "shard").schema).parquet(folder)
+
+    def placed(wanted: Column) -> DataFrame:
+        return (filed.join(F.broadcast(places.where(wanted)), BLOCK).withColumn("slot", F.col("first_slot") + within)
+                .select("row", "size", "old_shard", "slot", "shard"))
+
+    affected = F.col("shard").isin(*plan.affected)
+    untouched = placed(~affected)
+    if not plan.affected:
+        return plan, untouched
+    placed(affected).write.partitionBy("shard").parquet(folder)
+    written = spark.read.schema(untouched.schema).parquet(folder)
+    kept_shards = {shard for *_, shard, _ in plan.blocks} - plan.affected
+    return plan, written.unionByName(untouched) if kept_shards else written
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,35 @@ def test_edited_items_are_found_and_clean_text_is_not(spark):
     assert {r.doc_id for r in decontamination.drop_contaminated(docs, table).collect()} == {0, 1, 2}
 
 
+def test_short_items_are_found_word_for_word_only(spark):
+    docs = spark.createDataFrame([(1, "We say: open  Sesame now", "s"), (2, "open the sesame now", "s"), (3, "sesame", "s")], DOCS)
+    items = spark.createDataFrame([(7, "open sesame now"), (8, "a b c d e f g"), (9, " "), (None, "sesame")], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.find_items(docs, items).collect()] == [(1, 7, 0, 3, 2, 4)]
+    assert decontamination.find_items(docs.limit(0), items).count() == decontamination.find_items(docs, items.limit(0)).count() == 0
+
+
+def test_search_matches_comparing_every_item_with_every_text(spark):
+    rng = random.Random(9)
+    items = [prose(rng, n) for n in (3, 8, 9, 12, 20, 33)]
+    texts = []
+    for _ in range(120):
+        words = rng.choice(items).split()
+        for _ in range(rng.randint(0, 8)):
+            at = rng.randrange(len(words) + 1)
+            words[at:at + rng.randint(0, 2)] = rng.choices(WORDS, k=rng.randint(0, 1))
+        texts.append(" ".join([prose(rng, rng.randint(0, 5)), *words, prose(rng, rng.randint(0, 5))]))
+    number = {w: i for i, w in enumerate(WORDS)}
+
+    def fewest_edits(item: str, text: str) -> int:
+        return decontamination.closest_passage([number[w] for w in item.split()], [number[w] for w in text.split()])[0]
+
+    expected = {(t, i, fewest_edits(item, text)) for t, text in enumerate(texts) for i, item in enumerate(items)
+                if fewest_edits(item, text) <= (int(0.2 * len(item.split())) if len(item.split()) >= 8 else 0)}
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
+    found = decontamination.find_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.edits) for r in found.collect()} == expected and 20 < len(expected) < 120
+
+
 def test_item_without_its_first_words_is_found_at_the_very_start():
     item = prose(random.Random(8), 10)
     finder = decontamination.ItemFinder([(5, item)], 0.2)
@@ -148,6 +177,29 @@ def test_reshard_moves_only_the_surplus(spark, tmp_path):
     assert sum(plan.transfers.values()) == pytest.approx(surplus, rel=0.01)
 
 
+@pytest.mark.parametrize("rows, shards", [(1, 4), (40, 4), (0, 4)])
+def test_shards_that_fit_already_keep_all_their_rows(spark, tmp_path, rows, shards):
+    docs = spark.createDataFrame([(i, "x" * 9, "s") for i in range(rows)], DOCS)
+    plan, found = resharding.reshard(docs, F.col("doc_id") % shards, [1.0] * shards, f"file://{tmp_path}/out")
+    placed = defaultdict(list)
+    for r in found.collect():
+        placed[r.shard].append(r.slot)
+    assert sum(map(len, placed.values())) == rows and all(sorted(s) == list(range(len(s))) for s in placed.values())
+    assert rows == 1 or not plan.transfers
+
+
+def test_half_of_the_shards_move_and_large_blocks_are_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(resharding, "BLOCK_BYTES", 500)
+    docs = spark.createDataFrame([(i, "x" * 84, "s") for i in range(4000)], DOCS)
+    # shards 0 and 1 have their size, 2 gives half of its rows to 3
+    old = F.when(F.col("doc_id") < 1000, 0).when(F.col("doc_id") < 2000, 1).otherwise(2)
+    plan, found = resharding.reshard(docs, old, [1.0] * 4, f"file://{tmp_path}/out")
+    rows = found.select("row.doc_id", "shard", "slot").collect()
+    assert plan.affected == {2, 3} and sorted(r.doc_id for r in rows) == list(range(4000)) and len(plan.blocks) > 4 * 64
+    for shard in range(4):
+        assert sorted(r.slot for r in rows if r.shard == shard) == list(range(sum(r.shard == shard for r in rows)))
+
+
 def test_each_participant_learns_its_own_turns(spark):
     # an invented talk between three, with a repeated delivery and missing values
     turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", None), (1, 3, None, "psst"), (1, 4, "cat", "hi all"),
@@ -160,6 +212,16 @@ def test_each_participant_learns_its_own_turns(spark):
         "<|user name=cat|>\nhi all<|end|>\n<|user name=ann|>\nbye<|end|>\n")
 
 
+def test_a_long_dialogue_is_rendered_whole(spark):
+    # invented turns of two speakers
+    turns = [(1, i, ("ann", "bob")[i % 2], f"t{i}") for i in range(3000)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = perspectives.rotate(table).collect()
+    assert sorted((r.participant, r.part, r.n_turns, len(r.learnt)) for r in found) == [("ann", 0, 3000, 1500), ("bob", 0, 3000, 1500)]
+    assert all(r.rendered.count("<|end|>") == 3000 for r in found)
+    assert perspectives.rotate(table.limit(0)).count() == 0
+
+
 def test_parts_of_a_long_dialogue_keep_voices_instructions_and_what_is_answered(spark):
     # an invented talk in which cat speaks only at the start, with instructions that change later
     turns = [(1, 0, "system", "be kind"), (1, 1, "cat", "hi"), (1, 2, "ann", "a2"), (1, 3, "bob", "b3"), (1, 4, "ann", "a4"),

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -156,3 +157,21 @@ def test_toxic_words_in_normal_prose_are_rejected(spark):
                                          toxic=docs.where("doc_id between 600 and 649").select("doc_id"))
     kept = {r.doc_id for r in judged.where("kept").select("row.doc_id").collect()}
     assert not kept & set(range(600, 700)) and len(kept) > 580
+
+
+def test_counts_beyond_32_bits_are_kept(tmp_path):
+    folder = f"file://{tmp_path}"
+    words = [np.array([1, 5], np.uint64), np.array([9, 9], np.uint64)]
+    times = np.array([6_000_000_000, 7])
+    rows = kneser_ney._dealt(words, 1, times)
+    columns, names = kneser_ney._columns(rows)
+    kneser_ney._merger(folder, 1, 2)(pa.Table.from_arrays(columns, names))
+    stored = next(p for p in tmp_path.iterdir() if "counts" in p.name)
+    assert sorted(np.fromfile(stored, np.uint64)) == [1, 6_000_000_000]
+
+
+def test_scores_refuse_clashing_names_and_take_empty_tables(spark):
+    docs = spark.createDataFrame([(1, "a b", 0.5)], "doc_id long, text string, score double")
+    with pytest.raises(ValueError, match="score"):
+        lm_scoring.score_corpus(docs, F.lit(True), keep=("doc_id", "score"))
+    assert lm_scoring.score_corpus(docs.limit(0), F.lit(True)).count() == 0
