@@ -205,7 +205,7 @@ def drop_repeats(docs: DataFrame, keep: list[str] | None = None, text: str = "te
 
     kinds = shared.groupBy("seed", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start")).alias("one"))
     mixed = shared.groupBy("seed").agg((F.min("content") < F.max("content")).alias("mixed")).where("mixed").select("seed")
-    asked = kinds.join(mixed, "seed", "left_semi").groupBy("one.id").agg(F.collect_list("one.start").alias("starts"))
+    asked = kinds.join(mixed, "seed").groupBy("one.id").agg(F.collect_list("one.start").alias("starts"))
     single = (texts.join(asked, "id").select("row", "id", "text", "starts")
               .mapInArrow(_window_rows(length), "seed long, content long, offset int, window long"))
     again = (single.groupBy("seed", "window").agg((F.min("content") < F.max("content")).alias("again")).where("again")
