@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from friendgraph.functions.ids import text_first, text_second
 from friendgraph.operators.graph import (friend_pairs, in_degrees, listed_by as listed_by_of,
                                          node_ids, one_way_edges, out_degrees, symmetric_neighbours)
+from friendgraph.operators.influence import influence
 from friendgraph.operators.intersect import common_counts
 from friendgraph.operators.topk import top_k
 from friendgraph.operators.two_hop import HubSplit, default_threshold, recommendations, two_step_reach
@@ -42,6 +43,12 @@ def listed_by(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed_by_of(_graph(spark, data_dir).edges)
 
 
+def influence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every id: high for those listed by many, and by people who are themselves influential."""
+    graph = _graph(spark, data_dir)
+    return influence(node_ids(graph.edges, graph.owners), graph.edges.where("user_id != friend_id"))
+
+
 def triangles_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of friendship triangles each user of a friend pair belongs to."""
     return triangles_per_node(friend_pairs(_graph(spark, data_dir).edges)).select("user_id", "triangles")

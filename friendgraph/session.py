@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -60,6 +60,19 @@ def has_checkpoint_root(spark: SparkSession) -> bool:
     return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
 
 
+def save_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once below the checkpoint root and read it back, so later steps start from it."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_saved(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run got from `fresh_path` and no longer needs."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

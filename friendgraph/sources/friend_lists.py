@@ -22,8 +22,8 @@ from friendgraph.session import fresh_path, has_checkpoint_root
 from friendgraph.functions.ids import TOKEN_TRIM_CHARS, first_bad_token, friend_tokens, is_valid_friend_text, token_ids
 
 
-def parse_friend_lines(friend_lists: DataFrame) -> DataFrame:
-    """One row per raw line with its tokens checked.
+def parse_friend_lines(friend_lists: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per raw line with its tokens checked, and the columns `keep`.
 
     Columns: user_id, source_file, line_no, friends (the raw text), valid,
     bad_token (the leftmost invalid token, NULL when valid) and friend_ids
@@ -36,8 +36,8 @@ def parse_friend_lines(friend_lists: DataFrame) -> DataFrame:
     """
     text = F.col("friends")
     return (friend_lists
-            .select("user_id", "source_file", "line_no", "friends", is_valid_friend_text(text).alias("valid"))
-            .select("user_id", "source_file", "line_no", "friends", "valid",
+            .select("user_id", "source_file", "line_no", *keep, "friends", is_valid_friend_text(text).alias("valid"))
+            .select("user_id", "source_file", "line_no", *keep, "friends", "valid",
                     F.when(~F.col("valid"), first_bad_token(friend_tokens(text))).alias("bad_token"),
                     F.when(F.col("valid"), token_ids(friend_tokens(text))).alias("friend_ids")))
 
@@ -53,14 +53,15 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
             .dropDuplicates(["source_file", "line_no"]))
 
 
-def line_edges(parsed: DataFrame) -> DataFrame:
-    """(user_id, source_file, line_no, friend_id) for every id token of every valid line."""
+def line_edges(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(user_id, source_file, line_no, friend_id) and the columns `keep` for every id token of every valid line."""
     tokens = F.explode(F.split(F.col("friends"), ",")).alias("token")
+    kept = ("user_id", "source_file", "line_no", *keep)
     return (valid_lines(parsed).where(F.col("friends").isNotNull())
-            .select("user_id", "source_file", "line_no", tokens)
-            .select("user_id", "source_file", "line_no", F.btrim("token", F.lit(TOKEN_TRIM_CHARS)).alias("token"))
+            .select(*kept, tokens)
+            .select(*kept, F.btrim("token", F.lit(TOKEN_TRIM_CHARS)).alias("token"))
             .where(F.col("token") != F.lit(""))
-            .select("user_id", "source_file", "line_no", F.col("token").cast("bigint").alias("friend_id")))
+            .select(*kept, F.col("token").cast("bigint").alias("friend_id")))
 
 
 def edges_from_lines(parsed: DataFrame) -> DataFrame:
@@ -68,6 +69,12 @@ def edges_from_lines(parsed: DataFrame) -> DataFrame:
     return line_edges(parsed).select("user_id", "friend_id").distinct()
 
 
+def dated_edges(friend_lists: DataFrame) -> DataFrame:
+    """Distinct directed edges with listed_at, the earliest landing of a valid line that holds them."""
+    edges = line_edges(parse_friend_lines(friend_lists, ("landed_at",)), ("landed_at",))
+    return edges.groupBy("user_id", "friend_id").agg(F.min("landed_at").alias("listed_at"))
+
+
 def set_owners(parsed: DataFrame) -> DataFrame:
     """Users with a friend set: at least one valid line, possibly listing nobody."""
     return valid_lines(parsed).select("user_id").distinct()
