@@ -34,7 +34,7 @@ from friendgraph.sources.text import (folder_exists, friend_age_line, mutual_lin
                                       write_lines, youngest_friend_line)
 
 
-def _refuse_existing(spark: SparkSession, *paths: str | None) -> None:
+def refuse_existing(spark: SparkSession, *paths: str | None) -> None:
     for p in paths:
         if p and path_exists(spark, p):
             raise FileExistsError(f"output folder already exists: {p}")
@@ -57,7 +57,7 @@ def write_friend_sets(spark: SparkSession, friend_lists_path: str, out_dir: str)
     the job; they are written to the quarantine with their first bad token.
     """
     sets_path, quarantine_path = f"{out_dir}/friend_sets", f"{out_dir}/quarantine"
-    _refuse_existing(spark, sets_path, quarantine_path)
+    refuse_existing(spark, sets_path, quarantine_path)
     graph = FriendGraph(_friend_lists(spark, friend_lists_path))
     graph.quarantine.withColumnRenamed("bad_token", "reason").write.mode("errorifexists").parquet(quarantine_path)
     graph.sets.write.mode("errorifexists").parquet(sets_path)
@@ -67,7 +67,7 @@ def write_friend_sets(spark: SparkSession, friend_lists_path: str, out_dir: str)
 def write_profiles(spark: SparkSession, profiles_path: str, out_dir: str) -> tuple[str, str]:
     """Write the clean one-per-user profile table and the report of unparseable birth dates."""
     clean_path, report_path = f"{out_dir}/profiles", f"{out_dir}/invalid_birth_dates"
-    _refuse_existing(spark, clean_path, report_path)
+    refuse_existing(spark, clean_path, report_path)
     raw = _profiles(spark, profiles_path)
     invalid_birth_dates(raw).write.mode("errorifexists").parquet(report_path)
     latest_profiles(raw).write.mode("errorifexists").parquet(clean_path)
@@ -76,16 +76,20 @@ def write_profiles(spark: SparkSession, profiles_path: str, out_dir: str) -> tup
 
 # ---------------------------------------------------------------- question 1
 
+def save_mutual_lines(graph: FriendGraph, out_dir: str) -> None:
+    lines = mutual_friends_of(graph).select(
+        "user_a", "user_b", mutual_line(F.col("user_a"), F.col("user_b"), F.col("mutual_friends")).alias("line"))
+    write_lines(lines, out_dir, [F.col("user_a"), F.col("user_b")])
+
+
 def write_mutual_friends(spark: SparkSession, friend_lists_path: str, out_dir: str,
                          quarantine_dir: str | None = None) -> str:
     """Write every friend pair's mutual friends as `a,b<TAB>m1,m2` lines, ordered by a then b as numbers."""
-    _refuse_existing(spark, out_dir, quarantine_dir)
+    refuse_existing(spark, out_dir, quarantine_dir)
     graph = FriendGraph(_friend_lists(spark, friend_lists_path))
     if quarantine_dir:
         graph.quarantine.write.mode("errorifexists").parquet(quarantine_dir)
-    lines = mutual_friends_of(graph).select(
-        "user_a", "user_b", mutual_line(F.col("user_a"), F.col("user_b"), F.col("mutual_friends")).alias("line"))
-    write_lines(lines, out_dir, [F.col("user_a"), F.col("user_b")])
+    save_mutual_lines(graph, out_dir)
     return out_dir
 
 
@@ -97,15 +101,19 @@ def rank_saved_mutual_friends(spark: SparkSession, saved_dir: str, k: int = 10)
     return ranked.select("user_a", "user_b", "mutual_count", "mutual_friends")
 
 
+def save_top_lines(spark: SparkSession, saved_dir: str, out_dir: str, k: int) -> None:
+    """Write the k best of the saved all-pairs lines in rank order."""
+    ranked = top_pairs(parse_mutual_lines(read_lines(spark, saved_dir)), k)
+    lines = ranked.select("rank", mutual_line(F.col("user_a"), F.col("user_b"), F.col("mutual_friends")).alias("line"))
+    write_lines(lines.coalesce(1), out_dir, [F.col("rank")])
+
+
 def write_top_mutual_pairs(spark: SparkSession, friend_lists_path: str, all_pairs_dir: str,
                            out_dir: str, k: int = 10) -> str:
     """Save the all-pairs lines, then rank from that folder and write the k best lines in rank order."""
-    _refuse_existing(spark, all_pairs_dir, out_dir)
+    refuse_existing(spark, all_pairs_dir, out_dir)
     write_mutual_friends(spark, friend_lists_path, all_pairs_dir)
-    ranked = top_pairs(parse_mutual_lines(read_lines(spark, all_pairs_dir)), k)
-    lines = ranked.select("rank", mutual_line(F.col("user_a"), F.col("user_b"),
-                                              F.col("mutual_friends")).alias("line"))
-    write_lines(lines.coalesce(1), out_dir, [F.col("rank")])
+    save_top_lines(spark, all_pairs_dir, out_dir, k)
     return out_dir
 
 
@@ -114,7 +122,7 @@ def write_top_mutual_pairs(spark: SparkSession, friend_lists_path: str, all_pair
 def write_pair_details(spark: SparkSession, friend_lists_path: str, profiles_path: str, out_dir: str,
                        user1: int | None, user2: int | None) -> str:
     """Write one `a,b<TAB>[First:State, ...]` line for the pair, or an empty folder."""
-    _refuse_existing(spark, out_dir)
+    refuse_existing(spark, out_dir)
     # Only the two users' own lines matter; the id filter reaches the scan.
     lines = _friend_lists(spark, friend_lists_path).where(F.col("user_id").isin([user1, user2]))
     graph = FriendGraph(lines, materialize=False)
@@ -130,7 +138,7 @@ def write_pair_details(spark: SparkSession, friend_lists_path: str, profiles_pat
 def save_friend_age_lines(spark: SparkSession, friend_lists_path: str, profiles_path: str, out_dir: str,
                           as_of: AsOf = DEFAULT_AS_OF) -> str:
     """Stage 1: `user<TAB>age;friend` for every listed friend that has an age."""
-    _refuse_existing(spark, out_dir)
+    refuse_existing(spark, out_dir)
     graph = FriendGraph(_friend_lists(spark, friend_lists_path))
     ages = ages_of(latest_profiles(_profiles(spark, profiles_path)), as_of)
     aged = friend_ages_of(graph.edges, ages).where(F.col("friend_age").isNotNull())
@@ -142,7 +150,7 @@ def save_friend_age_lines(spark: SparkSession, friend_lists_path: str, profiles_
 def save_youngest_with_address(spark: SparkSession, friend_ages_dir: str, profiles_path: str,
                                out_dir: str) -> str:
     """Stage 2: per user, the minimum saved friend age with the user's own address (Parquet)."""
-    _refuse_existing(spark, out_dir)
+    refuse_existing(spark, out_dir)
     mins = (parse_friend_age_lines(read_lines(spark, friend_ages_dir))
             .groupBy("user_id").agg(F.min("friend_age").alias("min_friend_age")))
     labels = labels_of(latest_profiles(_profiles(spark, profiles_path)))
@@ -167,7 +175,7 @@ def write_youngest_friend_ranking(spark: SparkSession, friend_lists_path: str |
     stopped run resumes where it left off and never rereads the friend
     lists once stage 1 is saved.
     """
-    _refuse_existing(spark, out_dir)
+    refuse_existing(spark, out_dir)
     stages = stages_folder(work_dir, as_of)
     ages_dir, youngest_dir = f"{stages}/friend_ages", f"{stages}/youngest"
     if not folder_exists(spark, ages_dir):

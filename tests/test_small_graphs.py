@@ -15,7 +15,7 @@ import tempfile
 
 import pytest
 
-from friendgraph.plans import jobs, mutual, profiles, questions
+from friendgraph.plans import jobs, mutual, profiles, questions, text_files
 from friendgraph.sources.schemas import FRIEND_LISTS_SCHEMA, PAIR_REQUESTS_SCHEMA, PROFILES_SCHEMA
 from friendgraph.sources.tables import FRIEND_LISTS, PROFILES, table_path
 
@@ -195,3 +195,37 @@ def test_launcher_runs_question_four(spark, golden):
     status = questions.run_question(spark, ["4", table_path(golden, FRIEND_LISTS), table_path(golden, PROFILES),
                                             f"{out}/run"])
     assert status == questions.OK and ordered_lines(f"{out}/run/out") == Q4_LINES
+
+
+@pytest.fixture(scope="module")
+def golden_files():
+    """The same network as original text files, with two invalid lines made up for the test."""
+    folder = tempfile.mkdtemp(prefix="friendgraph-files-")
+    with open(f"{folder}/friends.txt", "w", encoding="utf-8") as out:
+        out.writelines(f"{u}\n" if text is None else f"{u}\t{text}\n" for u, text in ADJACENCY.items())
+        out.write("3\t1,oops\n")
+    with open(f"{folder}/profiles.csv", "w", encoding="utf-8") as out:
+        out.writelines(f"{u},{text}\n" for u, text in PROFILE_LINES.items())
+        out.write("nobody,No,Body\n")
+    return folder
+
+
+def test_four_questions_from_text_files(spark, golden_files):
+    out = tempfile.mkdtemp(prefix="four-") + "/out"
+    text_files.answer_four_questions(spark, f"{golden_files}/friends.txt", f"{golden_files}/profiles.csv", out)
+    expected = {1: Q1_LINES, 2: Q1_LINES, 3: ["1,2\t[Cy:NV, Di:OR, Jo:GA]"], 4: Q4_LINES}
+    for question, lines in expected.items():
+        assert ordered_lines(text_files.question_folder(out, question)) == lines
+    assert {(r.question, r.line) for r in text_files.answers(spark, out).collect()} == {(q, line) for q in expected for line in expected[q]}
+    bad = spark.read.parquet(f"{out}/invalid_friend_lines").collect()
+    assert [(r.source_file, r.user_id, r.reason) for r in bad] == [("friends.txt", 3, "invalid friend id: oops")]
+    assert [r.line for r in spark.read.parquet(f"{out}/invalid_profile_lines").collect()] == ["nobody,No,Body"]
+    with pytest.raises(FileExistsError):
+        text_files.answer_four_questions(spark, f"{golden_files}/friends.txt", f"{golden_files}/profiles.csv", out)
+
+
+def test_launcher_answers_all_questions_for_a_given_pair(spark, golden_files):
+    out = tempfile.mkdtemp(prefix="four-") + "/out"
+    status = questions.run_question(spark, ["all", f"{golden_files}/friends.txt", f"{golden_files}/profiles.csv", out, "2", "10"])
+    assert status == questions.OK and ordered_lines(text_files.question_folder(out, 3)) == ["10,2\t[Ada:TX]"]
+    assert questions.run_question(spark, ["all", f"{golden_files}/friends.txt"]) == questions.USAGE_ERROR
