@@ -7,6 +7,8 @@ become edges of G.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,12 @@ from friendgraph.functions.ids import text_first, text_second
 from friendgraph.operators.graph import (friend_pairs, in_degrees, listed_by as listed_by_of,
                                          node_ids, one_way_edges, out_degrees, symmetric_neighbours)
 from friendgraph.operators.influence import influence
-from friendgraph.operators.intersect import common_counts
+from friendgraph.operators.intersect import common_counts, common_members
 from friendgraph.operators.topk import top_k
 from friendgraph.operators.two_hop import HubSplit, default_threshold, recommendations, two_step_reach
 from friendgraph.operators.triangles import list_triangles, pair_degrees, triangles_per_node
 from friendgraph.plans.mutual import mutual_member_rows, pairs_with_degrees
-from friendgraph.sources.friend_lists import FRIEND_EDGES_SQL, FriendGraph
+from friendgraph.sources.friend_lists import FRIEND_EDGES_SQL, FriendGraph, line_edges, parse_friend_lines
 from friendgraph.sources.profiles import LATEST_PROFILES_SQL, latest_profiles
 from friendgraph.sources.tables import read_friend_lists, read_profiles
 
@@ -72,9 +74,10 @@ def jaccard_friend_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap of the two friend sets of every friend pair."""
     graph = _graph(spark, data_dir)
     pairs = pairs_with_degrees(graph)
-    counts = common_counts(pairs, graph.edges)
+    counts = common_members(pairs, graph.edges).groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("n"))
+    sized = pairs.join(counts, ["lo", "hi"], "left").withColumn("n_common", F.coalesce("n", F.lit(0)).cast("bigint"))
     union = F.col("deg_lo") + F.col("deg_hi") - F.col("n_common")
-    return (pairs.join(counts, ["lo", "hi"])
+    return (sized
             .select(*_text_pair(), "n_common", union.cast("bigint").alias("n_union"),
                     (F.col("n_common") / union).alias("jaccard")))
 
@@ -131,7 +134,8 @@ def users_without_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def self_listed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who list themselves."""
-    return _graph(spark, data_dir).edges.where(F.col("user_id") == F.col("friend_id")).select("user_id")
+    lines = parse_friend_lines(read_friend_lists(spark, data_dir))
+    return line_edges(lines).where("user_id = friend_id").select("user_id").distinct()
 
 
 def late_files_report(spark: SparkSession, data_dir: str, late_after_hours: float = 24.0) -> DataFrame:
@@ -194,31 +198,26 @@ def top_listed_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of size and shape figures.
 
-    Each figure is a global aggregate of its own table; the figures are
-    unioned as (name, value) rows and pivoted into one row.
+    Figures of the same table come from one pass over it. Each edge to somebody else is either one of a friend pair's
+    two or unreturned, so the unreturned ones need no join.
     """
     graph = _graph(spark, data_dir)
-    e = graph.edges
-    pairs = friend_pairs(e)
-    members = mutual_member_rows(graph)
-    one = F.lit(1)
-    figures = [
-        ("n_users", graph.owners.agg(F.count(one).alias("v"))),
-        ("n_ids", node_ids(e, graph.owners).agg(F.count(one).alias("v"))),
-        ("n_edges", e.agg(F.count(one).alias("v"))),
-        ("n_friend_pairs", pairs.agg(F.count(one).alias("v"))),
-        ("n_one_way", one_way_edges(e).agg(F.count(one).alias("v"))),
-        ("n_self", e.where(F.col("user_id") == F.col("friend_id")).agg(F.count(one).alias("v"))),
-        ("n_mutual_rows", members.select("lo", "hi").distinct().agg(F.count(one).alias("v"))),
-        ("sum_mutual", members.agg(F.count(one).alias("v"))),
-        ("max_out_degree", graph.owners.join(out_degrees(e), "user_id", "left")
-         .agg(F.coalesce(F.max("degree"), F.lit(0)).alias("v"))),
+    e, n = graph.edges, F.count(F.lit(1))
+    mutual = mutual_member_rows(graph).groupBy("lo", "hi").agg(n.alias("mutual_count"))
+    tables = [
+        e.agg(n.alias("n_edges"), F.count_if(F.col("user_id") == F.col("friend_id")).alias("n_self")),
+        friend_pairs(e).agg(n.alias("n_friend_pairs")),
+        node_ids(e, graph.owners).agg(n.alias("n_ids")),
+        mutual.agg(n.alias("n_mutual_rows"), F.coalesce(F.sum("mutual_count"), F.lit(0)).alias("sum_mutual")),
+        graph.owners.join(out_degrees(e), "user_id", "left")
+        .agg(n.alias("n_users"), F.coalesce(F.max("degree"), F.lit(0)).alias("max_out_degree")),
     ]
-    rows = None
-    for name, df in figures:
-        tagged = df.select(F.lit(name).alias("name"), F.col("v").cast("bigint").alias("v"))
-        rows = tagged if rows is None else rows.unionByName(tagged)
-    return rows.agg(*[F.max(F.when(F.col("name") == name, F.col("v"))).alias(name) for name, _ in figures])
+    figures = [table.select(F.explode(F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).cast("bigint").alias("v")) for c in table.columns)))
+                            .alias("figure")).select("figure.*") for table in tables]
+    names = [c for table in tables for c in table.columns]
+    row = reduce(DataFrame.unionByName, figures).agg(*(F.max(F.when(F.col("name") == c, F.col("v"))).alias(c) for c in names))
+    return row.select("n_users", "n_ids", "n_edges", "n_friend_pairs", (F.col("n_edges") - F.col("n_self") - 2 * F.col("n_friend_pairs"))
+                      .alias("n_one_way"), "n_self", "n_mutual_rows", "sum_mutual", "max_out_degree")
 
 
 

@@ -17,6 +17,7 @@ from friendgraph.functions.labels import bracket_list, detail_entry
 from friendgraph.operators.graph import friend_pairs, out_degrees
 from friendgraph.operators.intersect import collect_members, common_counts, common_members
 from friendgraph.operators.topk import top_k
+from friendgraph.session import save_and_read
 from friendgraph.sources.friend_lists import FRIEND_EDGES_SQL, FriendGraph
 from friendgraph.sources.profiles import LATEST_PROFILES_SQL, latest_profiles
 from friendgraph.sources.tables import read_friend_lists, read_pair_requests, read_profiles
@@ -167,8 +168,16 @@ def mutual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_mutual_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The k friend pairs with most mutual friends, with count, list and rank."""
-    return top_pairs(mutual_friends(spark, data_dir), k)
+    """The k friend pairs with most mutual friends, with count, list and rank.
+
+    Pairs are ranked by their counts, and lists are made for the k best alone.
+    """
+    graph = FriendGraph(read_friend_lists(spark, data_dir))
+    counts = mutual_member_rows(graph).groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("mutual_count")).select("*", *_text_keys())
+    best = save_and_read(top_k(counts, ["mutual_count"], ["user_a", "user_b"], k), "top-pairs")
+    sized, mine = requested_friend_pairs(graph, best)
+    return (best.join(collect_members(common_members(sized, mine)), ["lo", "hi"])
+            .select("user_a", "user_b", "mutual_count", F.col("members").alias("mutual_friends"), "rank"))
 
 
 def reciprocal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
