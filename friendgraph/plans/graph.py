@@ -17,13 +17,15 @@ from friendgraph.operators.graph import (friend_pairs, in_degrees, listed_by as
                                          node_ids, one_way_edges, out_degrees, symmetric_neighbours)
 from friendgraph.operators.influence import influence
 from friendgraph.operators.intersect import common_counts, common_members
+from friendgraph.operators.ranks import recommendation_ranks
 from friendgraph.operators.topk import top_k
 from friendgraph.operators.two_hop import HubSplit, default_threshold, recommendations, two_step_reach
 from friendgraph.operators.triangles import list_triangles, pair_degrees, triangles_per_node
 from friendgraph.plans.mutual import mutual_member_rows, pairs_with_degrees
+from friendgraph.session import save_and_read
 from friendgraph.sources.friend_lists import FRIEND_EDGES_SQL, FriendGraph, line_edges, parse_friend_lines
 from friendgraph.sources.profiles import LATEST_PROFILES_SQL, latest_profiles
-from friendgraph.sources.tables import read_friend_lists, read_profiles
+from friendgraph.sources.tables import read_friend_lists, read_pair_requests, read_profiles
 
 
 def _graph(spark: SparkSession, data_dir: str) -> FriendGraph:
@@ -238,6 +240,22 @@ def friends_of_friends_reach(spark: SparkSession, data_dir: str, hub_degree: int
     return two_step_reach(split)
 
 
+def request_recommendations(spark: SparkSession, data_dir: str, hub_degree: int | None = None) -> DataFrame:
+    """For each pair request of two users who are no friend pair, user2's common friends with user1 and its place among
+    user1's recommendations (null where it is none).
+
+    Columns request_id, user1, user2, score, rank. Requests with a missing id or the same id twice are left out.
+    """
+    graph = _graph(spark, data_dir)
+    g = save_and_read(_pair_graph_edges(graph), "pair-graph")
+    requests = read_pair_requests(spark, data_dir).where("user1 is not null and user2 is not null and user1 != user2")
+    strangers = requests.join(g.select(F.col("src").alias("user1"), F.col("dst").alias("user2")), ["user1", "user2"], "left_anti")
+    wanted = strangers.groupBy(F.col("user1").alias("u"), F.col("user2").alias("x")).agg(F.min("request_id").alias("key"))
+    ranked = recommendation_ranks(g, graph.edges, save_and_read(wanted, "asked-pairs"), hub_degree or default_threshold(g))
+    return (strangers.join(ranked.select(F.col("u").alias("user1"), F.col("x").alias("user2"), "score", "rank"), ["user1", "user2"])
+            .select("request_id", "user1", "user2", "score", "rank"))
+
+
 def top_recommendations_per_user(spark: SparkSession, data_dir: str, k: int = 5,
                                  hub_degree: int | None = None) -> DataFrame:
     """For every user of a friend pair, the k non-listed users sharing the most neighbours in G."""
@@ -419,3 +437,22 @@ SELECT user_id, candidate_id, score, CAST(rank AS INTEGER) AS rank FROM (
   FROM ok
 ) WHERE rank <= 5
 """
+
+REQUEST_RECOMMENDATIONS_SQL = FRIEND_EDGES_SQL + """,
+g AS (SELECT lo AS a, hi AS b FROM pairs UNION ALL SELECT hi, lo FROM pairs),
+asked AS (
+  SELECT r.* FROM pair_requests r
+  WHERE user1 <> user2 AND NOT EXISTS (SELECT 1 FROM g WHERE g.a = r.user1 AND g.b = r.user2)
+),
+scores AS (
+  SELECT u.user1 AS u, y.b AS x, count(*) AS score
+  FROM (SELECT DISTINCT user1 FROM asked) u JOIN g w ON w.a = u.user1 JOIN g y ON y.a = w.b WHERE y.b <> u.user1 GROUP BY 1, 2
+),
+candidates AS (
+  SELECT s.*, row_number() OVER (PARTITION BY u ORDER BY score DESC, x) AS place FROM scores s
+  WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.user_id = s.u AND e.friend_id = s.x)
+    AND NOT EXISTS (SELECT 1 FROM edges e WHERE e.user_id = s.x AND e.friend_id = s.u)
+)
+SELECT a.request_id, a.user1, a.user2, coalesce(s.score, 0) AS score, CAST(c.place AS INTEGER) AS rank
+FROM asked a LEFT JOIN scores s ON s.u = a.user1 AND s.x = a.user2 LEFT JOIN candidates c ON c.u = a.user1 AND c.x = a.user2
+"""
