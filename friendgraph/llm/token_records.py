@@ -8,8 +8,8 @@ A record is
     checksum of the data  4 bytes
 
 where a checksum is the CRC-32 rotated right by 15 bits plus 0xA282EAD8, so that
-a checksum of data that holds checksums stays meaningful. Records lie in key order
-across the files. A separate index table has each record's file, offset and length,
+a checksum of data that holds checksums stays meaningful. Records lie in key order, or another
+that is asked for, across the files. A separate index table has each record's file, offset and length,
 so readers can fetch records in any order without scanning.
 """
 
@@ -27,7 +27,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -107,11 +107,12 @@ def worker_encoder(tokenizer: str) -> PieceEncoder:
 
 
 def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0, key: str = "doc_id",
-                  text: str = "text") -> DataFrame:
+                  text: str = "text", order: list[Column] | None = None) -> DataFrame:
     """Encode all texts, with `end_id` after each, into files below `folder`; returns the stored index.
 
     Index columns: file_no (the order of the files), file, id, offset and length (the record's place),
-    before (ids before it in its file), n_tokens. A null text is written as an empty one, null keys come
+    before (ids before it in its file), n_tokens. `order` gives the order of the records, by default that of their keys.
+    A null text is written as an empty one, null keys come
     first, and repeated rows are written as often as they occur. An empty table gives an empty index.
     """
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,10 +143,11 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0,
              *(pa.array(x, pa.int64()) for x in columns)],
             ["file_no", "file", "id", "offset", "length", "before", "n_tokens"])
 
-    chosen = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    chosen = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"),
+                         F.struct(*(order or [F.col(key).cast("long")])).alias("place"))
     size = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     files = max(1, math.ceil(size / TEXT_BYTES_PER_FILE))
-    (chosen.repartitionByRange(files, "id").sortWithinPartitions("id").mapInArrow(write, INDEX)
+    (chosen.repartitionByRange(files, "place").sortWithinPartitions("place").select("id", "text").mapInArrow(write, INDEX)
      .write.parquet(f"{folder}/index"))
     return docs.sparkSession.read.parquet(f"{folder}/index")
 
@@ -180,11 +182,12 @@ def read_records(index: DataFrame, folder: str, wide: bool = False) -> DataFrame
             .select("id", "file", "offset", "length", "start").mapInArrow(read, DIGEST))
 
 
-def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: str, order: list[Column] | None = None) -> DataFrame:
     """Write documents to a new folder in the shared storage and describe each record as read back."""
     folder = fresh_path(docs.sparkSession, "token-records")
-    index = write_records(docs, tokenizer, folder)
-    return (read_records(index, folder).withColumnRenamed("id", "doc_id")
+    index = write_records(docs, tokenizer, folder, order=order)
+    wide = worker_encoder(tokenizer).dtype.itemsize == 4
+    return (read_records(index, folder, wide).withColumnRenamed("id", "doc_id")
             .withColumn("file", F.concat(F.lit(f"{folder}/"), "file")))
 
 

@@ -55,6 +55,12 @@ def test_records_round_trip(docs, tokenizer):
         start += len(ids)
 
 
+def test_records_keep_a_given_order(docs, tokenizer):
+    found = token_records.encode_documents(docs, tokenizer, [-F.col("doc_id")])
+    ordered = [r.doc_id for r in found.orderBy("start").collect()]
+    assert ordered == sorted(ordered, reverse=True) and token_records.encode_documents(docs.limit(0), tokenizer).count() == 0
+
+
 def test_damaged_record_is_refused():
     record = bytearray(token_records.frame(b"abcd"))
     assert token_records.unframe(bytes(record)) == b"abcd"
