@@ -7,6 +7,7 @@ the next one starts, so a lost executor or a stopped run never repeats finished
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from friendgraph.llm import decontamination, mixing, quality_perplexity, simhash, token_counts, token_records
 from friendgraph.session import fresh_path
@@ -30,13 +31,21 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Even out the sources: every document once, those of small sources up to twice."""
-    return mixing.mix(docs).select("row.*")
+    """Even out the sources: every document once, those of small sources up to twice.
+
+    The rows are in the mixture's order: pass after pass, each through the blocks of all sources.
+    """
+    return mixing.mix(docs).orderBy("pass", "place", F.xxhash64("row.doc_id")).select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the documents as binary records of token ids; a row describes each record."""
-    return token_records.encode_documents(docs, token_counts.read_tokenizer("byte_bpe_50k.json"))
+    """Write the documents as binary records of token ids; a row describes each record.
+
+    The records keep the order in which the stage before wrote its rows: that of its part files, and of the rows in them.
+    So `docs` has to be read from Parquet files.
+    """
+    written = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return token_records.encode_documents(docs, token_counts.read_tokenizer("byte_bpe_50k.json"), written)
 
 
 STAGES = [
