@@ -197,11 +197,14 @@ def drop_repeats(docs: DataFrame, keep: list[str] | None = None, text: str = "te
     spark = docs.sparkSession
     texts = docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.col(text).alias("text"), F.xxhash64(text).alias("id"))
     named = texts.select("id", "text")
-    repeated = named.mapInArrow(_seeds(length, False), "seed long").groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     path = fresh_path(spark, "shared-seeds")
+    # saved apart from the join that follows, as Spark splits a frequent key only where a join does not also count
+    (named.mapInArrow(_seeds(length, False), "seed long").groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+     .select("seed").write.parquet(f"{path}/repeated"))
+    repeated = spark.read.parquet(f"{path}/repeated")
     (named.mapInArrow(_seeds(length, True), "seed long, content long, id long, start int, windows int")
-     .join(repeated, "seed", "left_semi").write.parquet(path))
-    shared = spark.read.parquet(path)
+     .join(repeated, "seed", "left_semi").write.parquet(f"{path}/stretches"))
+    shared = spark.read.parquet(f"{path}/stretches")
 
     kinds = shared.groupBy("seed", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start")).alias("one"))
     mixed = shared.groupBy("seed").agg((F.min("content") < F.max("content")).alias("mixed")).where("mixed").select("seed")
