@@ -10,8 +10,10 @@ when a text first needs them and dropped when they fill their table.
 A block of texts is cut into chunks of equal length, which run side by side, one
 byte of each per step. A chunk maps the state it is entered with to the state it
 ends in. The first piece that starts in a chunk makes its end independent of its
-entry, so all chunks run from there at once; composing the maps from left to
-right then gives each chunk's entry state, from which its first bytes are run.
+entry, so all chunks run from there at once. A chunk without such a start, as in
+long unbroken text, gets a map over the states it may be entered with. A parallel
+prefix scan composes these maps, each step covering twice as many chunks, and so
+gives every chunk's entry state, from which its first bytes are run.
 """
 
 from __future__ import annotations
@@ -123,6 +125,40 @@ class CountingTransducer:
             state = (step >> 8).astype(np.int64)
             at = at + 1
 
+    def _compose(self, data: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np.ndarray, leaves: np.ndarray,
+                 change: np.ndarray) -> None:
+        """Fill in the end states (-1 in `leaves`) of chunks in which no piece starts.
+
+        Such a chunk's map starts with a guess, as its entry is not known yet, and grows by every state that the map before
+        it leads to. Text soon forgets where it began, so few states are added, and all chunks run side by side.
+        """
+        loose = np.append(leaves < 0, False)
+        chunk = np.flatnonzero(loose)
+        if not len(chunk):
+            return
+        heads = chunk[~loose[chunk - 1]]
+        state = np.maximum(leaves[chunk - 1], 0)
+        entries, exits = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        while len(chunk):
+            left = self._run(data, starts, begin[chunk], end[chunk], state, change)
+            entries, exits = np.append(entries, chunk << 32 | state), np.append(exits, left)
+            onward = loose[chunk + 1]
+            fresh = np.setdiff1d((chunk[onward] + 1) << 32 | left[onward], entries)
+            chunk, state = fresh >> 32, fresh & 0xFFFFFFFF
+        order = np.argsort(entries)
+        entries, exits = entries[order], exits[order]
+        after = (entries >> 32) + 1
+        # the last place leads to itself and stands for the end of a row of such chunks
+        ahead = np.append(np.where(loose[after], np.searchsorted(entries, after << 32 | exits), len(entries)), len(entries))
+        known = np.searchsorted(entries, heads << 32 | leaves[heads - 1])
+        while True:
+            reached = ahead[known]
+            reached = reached[reached < len(entries)]
+            if not len(reached):
+                break
+            known, ahead = np.append(known, reached), ahead[ahead]
+        leaves[entries[known] >> 32] = exits[known]
+
     def piece_starts(self, data: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Marks the first byte of each piece; `texts` are the offsets at which texts begin."""
         points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
@@ -178,12 +214,9 @@ class CountingTransducer:
         leaves = np.full(len(begin), -1)
         fixed = first < end
         leaves[fixed] = self._run(data, starts, first[fixed], end[fixed], np.zeros(fixed.sum(), np.int64), change)
-        todo = np.flatnonzero(first > begin)
-        while len(todo):
-            ready = leaves[todo - 1] >= 0
-            now, todo = todo[ready], todo[~ready]
-            reached = self._run(data, starts, begin[now], first[now], leaves[now - 1], change)
-            leaves[now] = np.where(fixed[now], leaves[now], reached)
+        self._compose(data, starts, begin, end, leaves, change)
+        entered = np.flatnonzero(first > begin)
+        self._run(data, starts, begin[entered], first[entered], leaves[entered - 1], change)
 
         for a, b in special:
             change[a:b] = 0

@@ -45,6 +45,16 @@ def test_transducer_counts_as_the_library(docs, tokenizer):
         assert row.n_tokens == len(library.encode(text, add_special_tokens=False).ids), repr(text)
 
 
+def test_unbroken_text_is_composed_from_chunk_maps(tokenizer):
+    library, transducer, rng = Tokenizer.from_str(tokenizer), token_counts.CountingTransducer(tokenizer), random.Random(4)
+    unbroken = ["".join(rng.choices("etaoinshrdlu", k=20_000)), "a" * 200_001, "-=" * 9_000, "ab" + "abc" * 5_000, "中文" * 3_000,
+                "=" * 5_003, "".join(rng.choices(["the", "ing", "zq"], k=4_000))]
+    texts = [t for text in unbroken for t in (text, " a few words ", text[1:3000])]
+    raw = [t.encode() for t in texts]
+    found = transducer.count(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    assert found.tolist() == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+
+
 def test_records_round_trip(docs, tokenizer):
     library = Tokenizer.from_str(tokenizer)
     texts = {r.doc_id: r.text for r in docs.collect()}
