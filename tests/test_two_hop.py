@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from friendgraph.operators.two_hop import HubSplit, in_blocks
 from friendgraph.plans import graph as q
 from friendgraph.sources.friend_lists import FRIEND_EDGES_SQL
 from tests.conftest import duck_for, sf_dir
@@ -50,3 +51,14 @@ def test_top_recommendations_per_user(spark, case):
         want += [(u, v, s, i + 1) for i, (v, s) in enumerate(best)]
     got = sorted(tuple(r) for r in q.top_recommendations_per_user(spark, sf_dir(name), 5, threshold).collect())
     assert got == sorted(want)
+
+
+def test_paths_through_one_user_are_spread_over_join_keys(spark):
+    nodes = range(1, 121)
+    g = spark.createDataFrame([e for n in nodes for e in ((0, n), (n, 0))], "src long, dst long")
+    paths = HubSplit(g, threshold=1000, block=10).low_paths
+    through = sorted((r.u, r.x) for r in paths.where("w = 0").collect())
+    assert through == [(a, b) for a in nodes for b in nodes]
+    around = g.where("dst = 0").selectExpr("src as u", "dst as w", "12L as n_blocks")
+    sizes = in_blocks(around, "u", "own", "other").groupBy("own", "other").count().collect()
+    assert len(sizes) == 144 and max(r["count"] for r in sizes) < 30
