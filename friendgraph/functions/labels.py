@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STATE_TRIM_CHARS = " \t\r\n"
+NAME_TRIM_CHARS = " \t\r\n\v\f"
 
 
 def address_label(first: Column, last: Column, street: Column, city: Column,
@@ -23,6 +24,12 @@ def normalized_state(state: Column) -> Column:
     return F.when(s != F.lit(""), s)
 
 
+def normalized_name(name: Column) -> Column:
+    """Name for comparison: trimmed and lower-cased; empty becomes NULL."""
+    s = F.lower(F.btrim(name, F.lit(NAME_TRIM_CHARS)))
+    return F.when(s != F.lit(""), s)
+
+
 def detail_entry(first: Column, state: Column, has_profile: Column) -> Column:
     """'first:state' for a profiled friend (NULL fields empty), 'null' for one without profile."""
     return F.when(has_profile, F.concat(F.coalesce(first, F.lit("")), F.lit(":"),
