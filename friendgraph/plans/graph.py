@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friendgraph.functions.ids import text_first, text_second
+from friendgraph.operators.circles import friend_circles_of
 from friendgraph.operators.graph import (friend_pairs, in_degrees, listed_by as listed_by_of,
                                          node_ids, one_way_edges, out_degrees, symmetric_neighbours)
 from friendgraph.operators.influence import influence
@@ -64,6 +65,11 @@ def triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return tri.agg(F.count(F.lit(1)).cast("bigint").alias("triangles"))
 
 
+def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every group of three or more users who are all friends with one another and to which nobody could be added."""
+    return friend_circles_of(friend_pairs(FriendGraph(read_friend_lists(spark, data_dir), materialize=False).edges))
+
+
 def clustering_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local clustering coefficient of every user of a friend pair."""
     per = triangles_per_node(friend_pairs(_graph(spark, data_dir).edges))

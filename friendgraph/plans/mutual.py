@@ -82,6 +82,11 @@ def detail_lists(members: DataFrame, profiles: DataFrame, keys: list[str]) -> Da
         profiles.select(F.col("user_id").alias("member"), "first_name", "state",
                         F.lit(True).alias("has_profile")),
         "member", "left")
+    return entry_lists(looked_up, keys)
+
+
+def entry_lists(looked_up: DataFrame, keys: list[str]) -> DataFrame:
+    """details and details_text for each group of member rows (member, first_name, state, has_profile or null)."""
     entry = F.struct(F.col("member").alias("friend_id"), "first_name", "state",
                      detail_entry(F.col("first_name"), F.col("state"),
                                   F.col("has_profile").isNotNull()).alias("entry"))
