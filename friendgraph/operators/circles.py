@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,21 +48,21 @@ def bits(mask: int) -> Iterator[int]:
         mask ^= lowest
 
 
-def circles_from(rows: pd.DataFrame) -> pd.DataFrame:
+def circles_from(rows: pa.Table) -> pa.Table:
     """The circles whose first member is `root`, from what its later friends and the earlier users know of one another."""
-    root = int(rows["root"].iloc[0])
-    inside = rows[~rows["earlier"]]
-    users = sorted({int(u) for u in inside["node"]}.union(*(map(int, later) for later in inside["later"])))
+    root = rows["root"][0].as_py()
+    known = list(zip(rows["node"].to_pylist(), rows["later"].to_pylist(), rows["earlier"].to_pylist()))
+    inside = [(node, later) for node, later, earlier in known if not earlier]
+    users = sorted({user for node, later in inside for user in (node, *later)})
     place = {user: i for i, user in enumerate(users)}
     knows = dict.fromkeys(range(len(users)), 0)
-    for node, later in zip(inside["node"], inside["later"]):
-        one = place[int(node)]
-        for other in (place[int(u)] for u in later):
-            knows[one] |= 1 << other
-            knows[other] |= 1 << one
-    outside = [sum(1 << place[int(u)] for u in later if int(u) in place) for later in rows.loc[rows["earlier"], "later"]]
-    found = [sorted([root, *(users[i] for i in bits(group))]) for group in maximal_groups(knows, outside)] if users else []
-    return pd.DataFrame({"members": pd.Series(found, dtype=object)})
+    for node, later in inside:
+        for other in later:
+            knows[place[node]] |= 1 << place[other]
+            knows[place[other]] |= 1 << place[node]
+    outside = [sum(1 << place[user] for user in later if user in place) for _, later, earlier in known if earlier]
+    found = [sorted([root, *(users[i] for i in bits(group))]) for group in maximal_groups(knows, outside)]
+    return pa.table({"members": pa.array(found, pa.list_(pa.int64()))})
 
 
 def friend_circles_of(pairs: DataFrame) -> DataFrame:
@@ -74,5 +74,5 @@ def friend_circles_of(pairs: DataFrame) -> DataFrame:
     earlier = (shared.select(F.col("b").alias("root"), "later").distinct()
                .join(shared.select(F.col("a").alias("root")).distinct(), "root", "left_semi")
                .select("root", F.col("root").alias("node"), "later", F.lit(True).alias("earlier")))
-    found = inside.unionByName(earlier).groupBy("root").applyInPandas(circles_from, "members array<bigint>")
+    found = inside.unionByName(earlier).groupBy("root").applyInArrow(circles_from, "members array<bigint>")
     return found.select("members", F.size("members").alias("n_members"))
