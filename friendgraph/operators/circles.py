@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendgraph.operators.triangles import list_triangles
+from friendgraph.operators.triangles import closed_pairs
 from friendgraph.session import save_and_read
 
 
@@ -67,8 +67,8 @@ def circles_from(rows: pa.Table) -> pa.Table:
 
 def friend_circles_of(pairs: DataFrame) -> DataFrame:
     """members (ascending), n_members: every circle of three or more users, once; no triangles give no rows."""
-    triangles = list_triangles(save_and_read(pairs, "circle-pairs"))
-    shared = save_and_read(triangles.groupBy("a", "b").agg(F.array_sort(F.collect_list("c")).alias("later")), "later-friends")
+    closed = closed_pairs(save_and_read(pairs, "circle-pairs"))
+    shared = save_and_read(closed.select("a", "b", F.sort_array("members").alias("later")), "later-friends")
     inside = shared.select(F.col("a").alias("root"), F.col("b").alias("node"), "later", F.lit(False).alias("earlier"))
     # only users with later friends who know one another can be the first of a circle
     earlier = (shared.select(F.col("b").alias("root"), "later").distinct()
