@@ -93,10 +93,12 @@ def jaccard_friend_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_friend_by_mutuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the friend sharing the most friends with them (ties by smaller id)."""
     graph = _graph(spark, data_dir)
-    counts = common_counts(pairs_with_degrees(graph), graph.edges)
-    both = (counts.select(F.col("lo").alias("user_id"), F.col("hi").alias("friend_id"), "n_common")
-            .unionByName(counts.select(F.col("hi").alias("user_id"), F.col("lo").alias("friend_id"),
-                                       "n_common")))
+    # every pair counts with nothing shared, and those that share somebody once more with their count
+    counts = (pairs_with_degrees(graph).select("lo", "hi", F.lit(0).cast("bigint").alias("n_common"))
+              .unionByName(mutual_counts_of(graph).withColumnRenamed("mutual_count", "n_common")))
+    ends = F.array(F.struct(F.col("lo").alias("user_id"), F.col("hi").alias("friend_id")),
+                   F.struct(F.col("hi").alias("user_id"), F.col("lo").alias("friend_id")))
+    both = counts.select(F.explode(ends).alias("end"), "n_common").select("end.*", "n_common")
     # The smallest (-count, friend) is the largest count with the smallest id.
     best = both.groupBy("user_id").agg(F.min(F.struct((-F.col("n_common")).alias("neg"),
                                                       F.col("friend_id"))).alias("b"))
