@@ -213,7 +213,7 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     graph = _graph(spark, data_dir)
     e, n = graph.edges, F.count(F.lit(1))
-    mutual = mutual_member_rows(graph).groupBy("lo", "hi").agg(n.alias("mutual_count"))
+    mutual = mutual_counts_of(graph)
     tables = [
         e.agg(n.alias("n_edges"), F.count_if(F.col("user_id") == F.col("friend_id")).alias("n_self")),
         friend_pairs(e).agg(n.alias("n_friend_pairs")),
