@@ -82,7 +82,7 @@ def jaccard_friend_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap of the two friend sets of every friend pair."""
     graph = _graph(spark, data_dir)
     pairs = pairs_with_degrees(graph)
-    counts = common_members(pairs, graph.edges).groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("n"))
+    counts = mutual_counts_of(graph).withColumnRenamed("mutual_count", "n")
     sized = pairs.join(counts, ["lo", "hi"], "left").withColumn("n_common", F.coalesce("n", F.lit(0)).cast("bigint"))
     union = F.col("deg_lo") + F.col("deg_hi") - F.col("n_common")
     return (sized
