@@ -165,10 +165,7 @@ def late_files_report(spark: SparkSession, data_dir: str, late_after_hours: floa
 
 def mutual_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many friend pairs share exactly c friends, for each c."""
-    counts = mutual_member_rows(_graph(spark, data_dir)).groupBy("lo", "hi").agg(
-        F.count(F.lit(1)).alias("mutual_count"))
-    return counts.groupBy(F.col("mutual_count").cast("bigint").alias("mutual_count")).agg(
-        F.count(F.lit(1)).alias("n_pairs"))
+    return mutual_counts_of(_graph(spark, data_dir)).groupBy("mutual_count").agg(F.count(F.lit(1)).alias("n_pairs"))
 
 
 def degree_stats(spark: SparkSession, data_dir: str) -> DataFrame:
