@@ -17,12 +17,11 @@ from friendgraph.operators.circles import friend_circles_of
 from friendgraph.operators.graph import (friend_pairs, in_degrees, listed_by as listed_by_of,
                                          node_ids, one_way_edges, out_degrees, symmetric_neighbours)
 from friendgraph.operators.influence import influence
-from friendgraph.operators.intersect import common_counts, common_members
 from friendgraph.operators.ranks import recommendation_ranks
 from friendgraph.operators.topk import top_k
 from friendgraph.operators.two_hop import HubSplit, default_threshold, recommendations, two_step_reach
-from friendgraph.operators.triangles import closed_pairs, list_triangles, pair_degrees, triangles_per_node
-from friendgraph.plans.mutual import mutual_counts_of, mutual_member_rows, pairs_with_degrees
+from friendgraph.operators.triangles import closed_pairs, triangles_per_node
+from friendgraph.plans.mutual import mutual_counts_of, pairs_with_degrees
 from friendgraph.session import save_and_read
 from friendgraph.sources.friend_lists import FRIEND_EDGES_SQL, FriendGraph, line_edges, parse_friend_lines
 from friendgraph.sources.profiles import LATEST_PROFILES_SQL, latest_profiles
@@ -171,16 +170,15 @@ def mutual_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def degree_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-, in- and mutual degree of every id that has a set or appears in one."""
     graph = _graph(spark, data_dir)
-    e = graph.edges
-    pdeg = pair_degrees(friend_pairs(e)).withColumnRenamed("degree", "mutual_degree")
-    return (node_ids(e, graph.owners)
-            .join(out_degrees(e), "user_id", "left")
-            .join(in_degrees(e).withColumnRenamed("friend_id", "user_id"), "user_id", "left")
-            .join(pdeg, "user_id", "left")
-            .select("user_id",
-                    F.coalesce(F.col("degree"), F.lit(0)).cast("bigint").alias("out_degree"),
-                    F.coalesce(F.col("n_listed_by"), F.lit(0)).cast("bigint").alias("in_degree"),
-                    F.coalesce(F.col("mutual_degree"), F.lit(0)).cast("bigint").alias("mutual_degree")))
+    none = F.lit(0)
+    # a set without an owner's id is nobody's
+    size = F.when(F.col("user_id").isNotNull(), F.size("friends")).otherwise(none)
+    own = graph.members.select("user_id", size.alias("out_degree"), none.alias("in_degree"), none.alias("mutual_degree"))
+    listed = graph.edges.select(F.col("friend_id").alias("user_id"), none.alias("out_degree"), F.lit(1).alias("in_degree"), none.alias("mutual_degree"))
+    paired = friend_pairs(graph.edges).select(F.explode(F.array("lo", "hi")).alias("user_id"), none.alias("out_degree"), none.alias("in_degree"),
+                                              F.lit(1).alias("mutual_degree"))
+    return (own.unionByName(listed).unionByName(paired).groupBy("user_id")
+            .agg(*(F.sum(name).alias(name) for name in ("out_degree", "in_degree", "mutual_degree"))))
 
 
 def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
