@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from friendgraph.functions.ids import text_first, text_second
 from friendgraph.operators.circles import friend_circles_of
 from friendgraph.operators.graph import (friend_pairs, in_degrees, listed_by as listed_by_of,
-                                         node_ids, one_way_edges, out_degrees, symmetric_neighbours)
+                                         node_ids, one_way_edges, out_degrees)
 from friendgraph.operators.influence import influence
 from friendgraph.operators.ranks import recommendation_ranks
 from friendgraph.operators.topk import top_k
@@ -116,10 +116,12 @@ def one_way_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
 def symmetric_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id with everyone it lists or who lists it, self-listings dropped."""
     graph = _graph(spark, data_dir)
-    nbrs = (symmetric_neighbours(graph.edges).groupBy("user_id")
-            .agg(F.array_sort(F.collect_list("friend_id")).alias("friends")))
-    return (node_ids(graph.edges, graph.owners).join(nbrs, "user_id", "left")
-            .select("user_id", F.coalesce(F.col("friends"), F.array().cast("array<bigint>")).alias("friends")))
+    # a set without an owner's id is nobody's; nulls are not collected
+    own = graph.members.select("user_id", F.when(F.col("user_id").isNotNull(), F.col("friends")).alias("listed"), F.lit(None).cast("bigint").alias("listed_by"))
+    others = graph.edges.select(F.col("friend_id").alias("user_id"), F.lit(None).cast("array<bigint>").alias("listed"), F.col("user_id").alias("listed_by"))
+    both = own.unionByName(others).groupBy("user_id").agg(F.flatten(F.collect_list("listed")).alias("listed"), F.collect_list("listed_by").alias("listed_by"))
+    known = F.array_union("listed", "listed_by")
+    return both.select("user_id", F.sort_array(F.when(F.col("user_id").isNull(), known).otherwise(F.array_remove(known, F.col("user_id")))).alias("friends"))
 
 
 def dangling_friend_ids(spark: SparkSession, data_dir: str) -> DataFrame:
