@@ -53,7 +53,8 @@ def common_sets(pairs: DataFrame, sets: DataFrame, x: str = "lo", y: str = "hi",
     few = F.col("few")
     if share < 1:
         few = F.filter(few, lambda m: F.pmod(F.xxhash64(*ends, m), F.lit(HASH_RANGE)) < F.lit(int(share * HASH_RANGE)))
-    smaller = sets.select(F.col("user_id").alias("src"), F.col("friends").alias("few"))
+    # the condition that taking sets apart brings along holds for both uses, so that Spark shuffles the table once
+    smaller = sets.where("size(friends) > 0 and friends is not null").select(F.col("user_id").alias("src"), F.col("friends").alias("few"))
 
     def sent(which: str) -> DataFrame:
         return oriented.where(which).join(smaller, "src").select("dst", "src", "x_first", few.alias("few"))
