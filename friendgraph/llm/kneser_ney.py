@@ -294,15 +294,25 @@ class _Reader:
         chance = low[w]
         for length, level in enumerate(model.levels[1:], start=2):
             contexts = _context_keys(grams[-length:])
-            keys = _gram_keys(contexts, grams[-1])
             order = np.argsort(contexts)
             stats = self._find(contexts[order], level.heads, np.float32, 4)
-            seen, down = np.empty(len(keys)), np.empty(len(keys))
-            seen[order] = np.maximum(stats[:, 0], 1)
-            down[order] = np.where(stats[:, 0] > 0, stats[:, 1:] @ np.array(level.discounts) / np.maximum(stats[:, 0], 1), 1.0)
+            # column by column, so that the table is never copied to doubles as a whole
+            left = np.zeros(len(order))
+            for k, discount in enumerate(level.discounts, start=1):
+                left += np.multiply(stats[:, k], discount, dtype=np.float64)
+            total = np.maximum(stats[:, 0], 1)
+            left /= total
+            left[stats[:, 0] == 0] = 1.0
+            del stats
+            seen, down = np.empty(len(order), np.float32), np.empty(len(order))
+            seen[order], down[order] = total, left
+            del total, left
+            keys = _gram_keys(contexts, grams[-1])
+            del contexts
             order = np.argsort(keys)
             counts = np.empty(len(keys), np.int64)
             counts[order] = self._find(keys[order], level.grams, np.uint32, 1)[:, 0]
+            del keys, order
             chance = _taken(counts, level.discounts) / seen + down * chance
         each = begins[:-1]
         return [np.diff(begins), np.add.reduceat((times > 0)[w].astype(np.int64), each),

@@ -109,6 +109,17 @@ def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.diff(np.searchsorted(starts, block.offsets))
 
 
+def _without_marks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans without the punctuation at their edges. Only the borders of punctuation are held, not a position for every byte."""
+    inner = ~MARK[data]
+    begins = np.append(np.flatnonzero(inner[1:] & ~inner[:-1]) + 1, len(data))
+    stops = np.append(0, np.flatnonzero(inner[:-1] & ~inner[1:]) + 1)
+    first = np.where(inner[starts], starts, begins[np.searchsorted(begins, starts)])
+    last = np.where(inner[ends - 1], ends, stops[np.searchsorted(stops, ends, "right") - 1])
+    first = np.minimum(first, ends)
+    return first, np.maximum(last, first)
+
+
 def hashed_words(block: Block, lower: bool = True, trim: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a block, and the number of words of each row.
 
@@ -116,10 +127,7 @@ def hashed_words(block: Block, lower: bool = True, trim: bool = False) -> tuple[
     """
     starts, ends, per_row = word_spans(block)
     if trim:
-        inner = np.append(np.flatnonzero(~MARK[block.data]), len(block.data))
-        starts = np.minimum(inner[np.searchsorted(inner, starts)], ends)
-        last = np.searchsorted(inner, ends) - 1
-        ends = np.maximum(np.where(last >= 0, inner[last] + 1, 0), starts)
+        starts, ends = _without_marks(block.data, starts, ends)
     return span_hashes(LOWER[block.data] if lower else block.data, starts, ends), per_row
 
 

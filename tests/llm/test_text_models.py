@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 import re
+import string
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from friendgraph.llm import kneser_ney, lm_scoring, quality_perplexity, token_counts, token_records
+from friendgraph.llm.text_hash import hashed_words, text_blocks
 
 # invented fragments that meet every rule of the tokenizer's splitting
 FRAGMENTS = ["'", "'s", "'re", "ll", " ", "  ", "\n", "\t", " the", "The", "ing", "é", "ß", "中", "😀", "12", "٣", "_", "--", "!", ".",
@@ -191,3 +194,23 @@ def test_scores_refuse_clashing_names_and_take_empty_tables(spark):
     with pytest.raises(ValueError, match="score"):
         lm_scoring.score_corpus(docs, F.lit(True), keep=("doc_id", "score"))
     assert lm_scoring.score_corpus(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_leaving_punctuation_aside_takes_no_position_per_byte():
+    rng = random.Random(5)
+    words = ["".join(rng.choices("ab.-'", k=rng.randint(1, 9))) for _ in range(200_000)]
+
+    def hashes(text: str, trim: bool) -> tuple[np.ndarray, int]:
+        block = next(text_blocks(pa.array([text])))
+        tracemalloc.start()
+        found = hashed_words(block, trim=trim)[0]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found, peak
+
+    # a word of nothing but punctuation becomes empty, so only others can be written without their edges
+    inner = [word for word in words if word.strip(string.punctuation)]
+    hashes(" ".join(words), False)
+    assert hashes(" ".join(inner), True)[0].tolist() == hashes(" ".join(w.strip(string.punctuation) for w in inner), False)[0].tolist()
+    long_words = " ".join(["abcdefghijklmnopqrst"] * 100_000)
+    assert hashes(long_words, True)[1] < 1.3 * hashes(long_words, False)[1]
