@@ -26,7 +26,7 @@ from friendgraph.plans.mutual import (first_ranked_pair, mutual_friends_of, norm
 from friendgraph.plans.profiles import AsOf, ages_of, friend_ages_of, labels_of
 from friendgraph.session import fresh_path
 from friendgraph.sources.friend_lists import FriendGraph
-from friendgraph.sources.profiles import invalid_birth_dates, latest_profiles
+from friendgraph.sources.profiles import invalid_birth_dates, latest_fields, latest_profiles
 from friendgraph.sources.schemas import FRIEND_LISTS_SCHEMA, PROFILES_SCHEMA
 from friendgraph.sources.tables import FRIEND_LISTS, PROFILES, table_path
 from friendgraph.sources.text import (folder_exists, friend_age_line, mutual_line, pair_details_line,
@@ -139,8 +139,8 @@ def save_friend_age_lines(spark: SparkSession, friend_lists_path: str, profiles_
                           as_of: AsOf = DEFAULT_AS_OF) -> str:
     """Stage 1: `user<TAB>age;friend` for every listed friend that has an age."""
     refuse_existing(spark, out_dir)
-    graph = FriendGraph(_friend_lists(spark, friend_lists_path))
-    ages = ages_of(latest_profiles(_profiles(spark, profiles_path)), as_of)
+    graph = FriendGraph(_friend_lists(spark, friend_lists_path), materialize=False)
+    ages = ages_of(latest_fields(_profiles(spark, profiles_path), "birth_date"), as_of)
     aged = friend_ages_of(graph.edges, ages).where(F.col("friend_age").isNotNull())
     write_lines(aged.select(friend_age_line(F.col("user_id"), F.col("friend_age"), F.col("friend_id"))
                             .alias("line")), out_dir)
