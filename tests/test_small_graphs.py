@@ -12,6 +12,7 @@ import datetime as dt
 import glob
 import os
 import tempfile
+from urllib.parse import urlparse
 
 import pytest
 
@@ -229,3 +230,15 @@ def test_launcher_answers_all_questions_for_a_given_pair(spark, golden_files):
     status = questions.run_question(spark, ["all", f"{golden_files}/friends.txt", f"{golden_files}/profiles.csv", out, "2", "10"])
     assert status == questions.OK and ordered_lines(text_files.question_folder(out, 3)) == ["10,2\t[Ada:TX]"]
     assert questions.run_question(spark, ["all", f"{golden_files}/friends.txt"]) == questions.USAGE_ERROR
+
+
+@pytest.mark.parametrize("query,row", [
+    (profiles.youngest_friend_age, (5, "Ed Eng, 5 Yew St, Boise, ID", 53)), (profiles.friend_age_stats, (5, 1, 53, 53, 53.0)),
+    (profiles.friend_details, (7, [])), (profiles.friend_age_gap, (10, 2, 5)), (profiles.same_state_friend_share, (1, 4, 1, 0.25)),
+    (jobs.youngest_friend_ranking_job, (Q4_LINES[0],))], ids=lambda value: getattr(value, "__name__", ""))
+def test_lists_that_are_read_once_are_not_saved(spark, query, row):
+    folder = write_tables(spark, ADJACENCY.items(), [(u, text, T0) for u, text in PROFILE_LINES.items()])
+    saved = urlparse(spark.sparkContext.getCheckpointDir()).path + "/members-*"
+    before = set(glob.glob(saved))
+    assert row in [tuple(found) for found in query(spark, folder).collect()]
+    assert set(glob.glob(saved)) == before
