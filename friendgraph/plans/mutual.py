@@ -17,11 +17,14 @@ from friendgraph.functions.labels import bracket_list, detail_entry
 from friendgraph.operators.graph import out_degrees, sized_friend_pairs
 from friendgraph.operators.intersect import collect_members, common_counts, common_members, common_sets, orient_by_degree
 from friendgraph.operators.topk import top_k
-from friendgraph.session import save_and_read
+from friendgraph.session import has_checkpoint_root, save_and_read
 from friendgraph.sources.friend_lists import FRIEND_EDGES_SQL, FriendGraph
 from friendgraph.sources.profiles import LATEST_PROFILES_SQL, latest_profiles
 from friendgraph.sources.tables import read_friend_lists, read_pair_requests, read_profiles
 
+# Pairs that are compared first, for each pair wanted.
+FIRST_PAIRS = 100
+
 DETAIL_TYPE = "array<struct<friend_id:bigint,first_name:string,state:string>>"
 
 
@@ -65,6 +68,25 @@ def top_pairs(mutual: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("user_a", "user_b", "mutual_count", "mutual_friends", "rank")
 
 
+def best_pairs(graph: FriendGraph, k: int) -> DataFrame:
+    """lo, hi, user_a, user_b, mutual_count, rank of the k pairs with most mutual friends, ties by user_a then user_b.
+
+    No pair shares more friends than its smaller set holds. So the pairs with the largest smaller sets are compared first, and
+    a pair whose smaller set is below the k-th best count among them cannot be one of the k best: its sets are not sent.
+    """
+    pairs = pairs_with_degrees(graph)
+    if has_checkpoint_root(graph.raw.sparkSession):
+        pairs = save_and_read(pairs, "sized-pairs")
+    smaller = F.least("deg_lo", "deg_hi")
+
+    def counted(some: DataFrame) -> DataFrame:
+        return common_sets(some, graph.members).select("lo", "hi", *_text_keys(), F.size("members").cast("bigint").alias("mutual_count"))
+
+    first = counted(pairs.orderBy(smaller.desc()).limit(FIRST_PAIRS * k))
+    n, least = first.orderBy(F.desc("mutual_count")).limit(k).agg(F.count(F.lit(1)), F.min("mutual_count")).first()
+    return top_k(counted(pairs.where(smaller >= (least if n == k else 1))), ["mutual_count"], ["user_a", "user_b"], k)
+
+
 def reciprocal_pairs_of(graph: FriendGraph) -> DataFrame:
     """Every friend pair with both full friend sets, including pairs sharing nobody.
 
@@ -188,8 +210,7 @@ def top_mutual_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     Pairs are ranked by their counts, and lists are made for the k best alone.
     """
     graph = FriendGraph(read_friend_lists(spark, data_dir))
-    counts = mutual_counts_of(graph).select("*", *_text_keys())
-    best = save_and_read(top_k(counts, ["mutual_count"], ["user_a", "user_b"], k), "top-pairs")
+    best = save_and_read(best_pairs(graph, k), "top-pairs")
     sized, mine = requested_friend_pairs(graph, best)
     return (best.join(collect_members(common_members(sized, mine)), ["lo", "hi"])
             .select("user_a", "user_b", "mutual_count", F.col("members").alias("mutual_friends"), "rank"))

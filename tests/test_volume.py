@@ -39,3 +39,18 @@ def test_a_long_list_is_not_shuffled_for_each_friend(spark):
     sizes = mutual.reciprocal_pairs_of(graph_of(spark, lists)).select("user_a", "user_b", F.size("friends_a").alias("a"), F.size("friends_b").alias("b"))
     assert sorted(map(tuple, sizes.collect())) == [(1, i * 7919, n, 1) for i in range(2, n + 2)]
     assert shuffled_bytes(sizes) < 1_000_000
+
+
+def test_pairs_that_cannot_be_among_the_best_are_not_compared(spark, monkeypatch):
+    group = {i: [j for j in range(1, 9) if j != i] for i in range(1, 9)}
+    couples = {i: [i ^ 1, 5] for i in range(100, 900)}
+    compared, common_sets = [], mutual.common_sets
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return common_sets(pairs, sets)
+
+    monkeypatch.setattr(mutual, "common_sets", counted)
+    best = mutual.best_pairs(graph_of(spark, group | couples), 2).select("user_a", "user_b", "mutual_count", "rank").collect()
+    assert sorted(map(tuple, best)) == [(1, 2, 6, 1), (1, 3, 6, 2)]
+    assert compared == [200, 28]  # of 428 pairs
