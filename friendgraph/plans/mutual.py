@@ -241,8 +241,7 @@ def pair_mutual_details(spark: SparkSession, data_dir: str, user1: int | None, u
 
 def first_ranked_pair(graph: FriendGraph) -> tuple[int | None, int | None]:
     """The two ids of the pair with most mutual friends (ties by user_a, user_b); one row reaches the driver."""
-    counts = mutual_counts_of(graph).select(*_text_keys(), "mutual_count")
-    best = counts.orderBy(F.col("mutual_count").desc(), "user_a", "user_b").select("user_a", "user_b").first()
+    best = best_pairs(graph, 1).select("user_a", "user_b").first()
     return (best["user_a"], best["user_b"]) if best else (None, None)
 
 
