@@ -16,7 +16,7 @@ from friendgraph.operators.two_hop import BLOCK_NODES, in_blocks
 from friendgraph.plans.profiles import states_of
 from friendgraph.session import save_and_read
 from friendgraph.sources.friend_lists import FRIEND_EDGES_SQL, FriendGraph
-from friendgraph.sources.profiles import LATEST_PROFILES_SQL, latest_profiles, stored_latest_profiles
+from friendgraph.sources.profiles import LATEST_PROFILES_SQL, latest_fields, latest_profiles, stored_latest_profiles
 from friendgraph.sources.tables import read_friend_lists, read_profiles
 
 
@@ -71,9 +71,13 @@ def second_accounts(edges: DataFrame, profiles: DataFrame, block: int = BLOCK_NO
     neither a frequent name nor a popular account is paired up alone. A name and friend with many users is dealt over
     pairs of blocks of about `block` users.
     """
+    return accounts_with_shared_friends(edges.join(namesakes(profiles), "user_id"), block)
+
+
+def accounts_with_shared_friends(named: DataFrame, block: int = BLOCK_NODES) -> DataFrame:
+    """The rows of `second_accounts` from the listings of namesakes: user_id, birth_date, name_id, friend_id."""
     person = F.struct("user_id", "birth_date")
-    listings = save_and_read(edges.join(namesakes(profiles), "user_id")
-                             .select(F.struct("name_id", "friend_id").alias("w"), person.alias("person")), "namesake-listings")
+    listings = save_and_read(named.select(F.struct("name_id", "friend_id").alias("w"), person.alias("person")), "namesake-listings")
     meeting = listings.groupBy("w").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("w", F.ceil(F.col("n") / block).alias("n_blocks"))
     met = listings.join(meeting, "w")
     a, b = (met.withColumnRenamed("person", side) for side in "ab")
@@ -87,7 +91,9 @@ def second_accounts(edges: DataFrame, profiles: DataFrame, block: int = BLOCK_NO
 def second_account_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that may belong to one person: the same name and friends in common."""
     graph = FriendGraph(read_friend_lists(spark, data_dir), materialize=False)
-    return second_accounts(graph.edges, latest_profiles(read_profiles(spark, data_dir)))
+    named = namesakes(latest_fields(read_profiles(spark, data_dir), "first_name", "last_name", "birth_date"))
+    # names are looked up once for each friend set, not for each listing
+    return accounts_with_shared_friends(graph.members.join(named, "user_id").withColumn("friend_id", F.explode("friends")))
 
 
 # ---------------------------------------------------------------- states
