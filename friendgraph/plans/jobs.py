@@ -137,13 +137,13 @@ def write_pair_details(spark: SparkSession, friend_lists_path: str, profiles_pat
 
 def save_friend_age_lines(spark: SparkSession, friend_lists_path: str, profiles_path: str, out_dir: str,
                           as_of: AsOf = DEFAULT_AS_OF) -> str:
-    """Stage 1: `user<TAB>age;friend` for every listed friend that has an age."""
+    """Stage 1: `user<TAB>age;friend` for every listed friend that has an age, as compressed text."""
     refuse_existing(spark, out_dir)
     graph = FriendGraph(_friend_lists(spark, friend_lists_path), materialize=False)
     ages = ages_of(latest_fields(_profiles(spark, profiles_path), "birth_date"), as_of)
     aged = friend_ages_of(graph.edges, ages).where(F.col("friend_age").isNotNull())
     write_lines(aged.select(friend_age_line(F.col("user_id"), F.col("friend_age"), F.col("friend_id"))
-                            .alias("line")), out_dir)
+                            .alias("line")), out_dir, compression="gzip")
     return out_dir
 
 

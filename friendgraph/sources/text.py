@@ -42,14 +42,14 @@ def youngest_friend_line(user_id: Column, address: Column, age: Column) -> Colum
                     F.lit(", "), age.cast("string"))
 
 
-def write_lines(df: DataFrame, path: str, order_by: Sequence[Column] | None = None) -> None:
+def write_lines(df: DataFrame, path: str, order_by: Sequence[Column] | None = None, compression: str = "none") -> None:
     """Write the `line` column as a text folder; fail if the folder exists.
 
     With `order_by`, the rows are range-partitioned and sorted first, so the
     part files hold the lines in that order.
     """
     out = df.orderBy(*order_by) if order_by else df
-    out.select("line").write.mode("errorifexists").text(path)
+    out.select("line").write.mode("errorifexists").text(path, compression=compression)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
