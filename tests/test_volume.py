@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendgraph.plans import mutual
+from friendgraph.plans import graph, mutual
 from friendgraph.sources.friend_lists import FriendGraph
 from friendgraph.sources.schemas import FRIEND_LISTS_SCHEMA
 
@@ -54,3 +54,11 @@ def test_pairs_that_cannot_be_among_the_best_are_not_compared(spark, monkeypatch
     best = mutual.best_pairs(graph_of(spark, group | couples), 2).select("user_a", "user_b", "mutual_count", "rank").collect()
     assert sorted(map(tuple, best)) == [(1, 2, 6, 1), (1, 3, 6, 2)]
     assert compared == [200, 28]  # of 428 pairs
+
+
+def test_friends_of_one_user_are_sent_on_as_lists(spark):
+    n = 1000
+    around = spark.range(1, n + 1).selectExpr("0L as a", "id * 7919 as b")
+    reach = graph.two_step_reach(around.selectExpr("a as src", "b as dst").unionByName(around.selectExpr("b as src", "a as dst")), n)
+    assert {(r.user_id, r.degree, r.reach2) for r in reach.collect()} == {(0, n, 0)} | {(i * 7919, 1, n - 1) for i in range(1, n + 1)}
+    assert shuffled_bytes(reach) < 2_000_000
