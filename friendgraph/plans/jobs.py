@@ -76,20 +76,21 @@ def write_profiles(spark: SparkSession, profiles_path: str, out_dir: str) -> tup
 
 # ---------------------------------------------------------------- question 1
 
-def save_mutual_lines(graph: FriendGraph, out_dir: str) -> None:
+def save_mutual_lines(graph: FriendGraph, out_dir: str, compression: str = "none") -> None:
     """Write the lines of all friend pairs in order. Rows are ordered before they become text: ids are shorter than their digits."""
     ordered = mutual_friends_of(graph).orderBy("user_a", "user_b")
-    write_lines(ordered.select(mutual_line(F.col("user_a"), F.col("user_b"), F.col("mutual_friends")).alias("line")), out_dir)
+    write_lines(ordered.select(mutual_line(F.col("user_a"), F.col("user_b"), F.col("mutual_friends")).alias("line")), out_dir,
+                compression=compression)
 
 
 def write_mutual_friends(spark: SparkSession, friend_lists_path: str, out_dir: str,
-                         quarantine_dir: str | None = None) -> str:
+                         quarantine_dir: str | None = None, compression: str = "none") -> str:
     """Write every friend pair's mutual friends as `a,b<TAB>m1,m2` lines, ordered by a then b as numbers."""
     refuse_existing(spark, out_dir, quarantine_dir)
     graph = FriendGraph(_friend_lists(spark, friend_lists_path))
     if quarantine_dir:
         graph.quarantine.write.mode("errorifexists").parquet(quarantine_dir)
-    save_mutual_lines(graph, out_dir)
+    save_mutual_lines(graph, out_dir, compression)
     return out_dir
 
 
@@ -110,9 +111,9 @@ def save_top_lines(spark: SparkSession, saved_dir: str, out_dir: str, k: int) ->
 
 def write_top_mutual_pairs(spark: SparkSession, friend_lists_path: str, all_pairs_dir: str,
                            out_dir: str, k: int = 10) -> str:
-    """Save the all-pairs lines, then rank from that folder and write the k best lines in rank order."""
+    """Save the all-pairs lines as compressed text, then rank from that folder and write the k best lines in rank order."""
     refuse_existing(spark, all_pairs_dir, out_dir)
-    write_mutual_friends(spark, friend_lists_path, all_pairs_dir)
+    write_mutual_friends(spark, friend_lists_path, all_pairs_dir, compression="gzip")
     save_top_lines(spark, all_pairs_dir, out_dir, k)
     return out_dir
 

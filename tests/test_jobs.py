@@ -63,6 +63,12 @@ def test_top_pairs_ranked_from_saved_lines(spark, con, scratch):
     assert sorted(map(tuple, ranked.collect())) == sorted(map(tuple, top.collect()))
 
 
+def test_pairs_saved_for_the_ranking_are_compressed(spark, scratch):
+    jobs.write_top_mutual_pairs(spark, table_path(sf_dir(SF), FRIEND_LISTS), f"{scratch}/all", f"{scratch}/top")
+    saved = glob.glob(f"{scratch}/all/part-*")
+    assert saved and all(part.endswith(".txt.gz") for part in saved)
+
+
 def test_pair_details_line_and_empty_folder(spark, con, scratch):
     a, b, _, text = con.sql(mutual.PAIR_MUTUAL_DETAILS_SQL).fetchall()[0]
     out = jobs.write_pair_details(spark, table_path(sf_dir(SF), FRIEND_LISTS), table_path(sf_dir(SF), PROFILES),
